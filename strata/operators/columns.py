@@ -1,0 +1,44 @@
+"""Projections: drop, rename, prefix, derive and select columns."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
+    """Remove columns; names that are not present are ignored."""
+    return df.drop(*cols)
+
+
+def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
+    return df.withColumnRenamed(old, new)
+
+
+def prefix_columns(df: DataFrame, prefix: str, cols: Sequence[str] | None = None) -> DataFrame:
+    """Prefix the given columns (all by default), e.g. ``old_`` before a self-comparison join."""
+    names = list(cols) if cols is not None else df.columns
+    return df.withColumnsRenamed({c: f"{prefix}{c}" for c in names})
+
+
+def derive_column(df: DataFrame, name: str, expr: Column | str) -> DataFrame:
+    """Add a computed column, or replace one in place (its position is kept)."""
+    return df.withColumn(name, F.expr(expr) if isinstance(expr, str) else expr)
+
+
+def derive_columns(df: DataFrame, exprs: Mapping[str, Column | str]) -> DataFrame:
+    return df.withColumns({k: F.expr(v) if isinstance(v, str) else v for k, v in exprs.items()})
+
+
+def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep the listed columns, in that order."""
+    return df.select(*cols)
+
+
+def select_aliased(df: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
+    """Project under new names; one source column may appear under several aliases."""
+    return df.select(
+        *[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()]
+    )
