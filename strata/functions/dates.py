@@ -51,7 +51,7 @@ def parse_utc_timestamp(text: Column | str, strict: bool = False) -> Column:
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
 def utc_year(ts: Column | str) -> Column:
