@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 DISCOUNT_FUNCTION = "discount_func"
 UPPER_FUNCTION = "upper_func"
@@ -36,7 +37,6 @@ def call_function(name: str, *cols: Column | str) -> Column:
     return F.call_function(name, *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-@pandas_udf("string")
 def _upper_batch(values: pd.Series) -> pd.Series:
     # Python's str.upper applies full Unicode case mapping (ß -> SS); NULL stays NULL.
     return values.str.upper()
@@ -44,5 +44,5 @@ def _upper_batch(values: pd.Series) -> pd.Series:
 
 def register_upper_function(spark: SparkSession) -> str:
     """Register ``upper_func(STRING) -> STRING`` for SQL in this session."""
-    spark.udf.register(UPPER_FUNCTION, _upper_batch)
+    spark.udf.register(UPPER_FUNCTION, pandas_udf(_upper_batch, StringType()))
     return UPPER_FUNCTION
