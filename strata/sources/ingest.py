@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from strata.sources.schema_tracking import RESCUE_COLUMN, track_schema
+from strata.sources.schema_tracking import RESCUE_COLUMN, load_schema, track_schema
 from strata.sources.tables import Warehouse, register_stream_table
 from strata.streaming.runner import start_available
 
@@ -57,4 +57,6 @@ def bronze_table_name(ds_name: str) -> str:
 
 
 def register_bronze(spark: SparkSession, ds: Dataset, wh: Warehouse) -> None:
-    register_stream_table(spark, bronze_table_name(ds.name), wh.table_dir("bronze", ds.name))
+    """Name the bronze folder with the tracked schema (source order, then the rescue column)."""
+    schema = load_schema(spark, wh.schema_dir(ds.name)).add(RESCUE_COLUMN, "string", True)
+    register_stream_table(spark, bronze_table_name(ds.name), wh.table_dir("bronze", ds.name), schema=schema)

@@ -1,0 +1,83 @@
+"""Ingestion that keeps values which do not fit the tracked type.
+
+Files of one dataset may disagree on a column's type (an amount sent as text).  A plain
+file stream cannot read them together, so this mode streams only the paths of new files
+(the file contents are not read by that stream), groups each micro-batch's files by their
+footer schema, reads every group natively and casts it to the tracked schema with
+``try_cast``.  A value that does not fit becomes NULL and is kept, as text, in the JSON
+column ``_rescued_data``; rows without such values have ``_rescued_data`` NULL.
+
+Each micro-batch overwrites its own folder ``<bronze>/b<batch id>``, so a replayed batch
+writes the same rows again instead of duplicates.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructType
+
+from strata.sources.ingest import Dataset
+from strata.sources.schema_tracking import RESCUE_COLUMN
+from strata.sources.tables import Warehouse
+from strata.streaming.runner import start_available
+
+
+def conform(df: DataFrame, tracked: StructType) -> DataFrame:
+    """Cast ``df`` to the tracked schema; values that fail the cast go to ``_rescued_data``."""
+    have = {f.name: f.dataType for f in df.schema.fields}
+    cols, failed = [], []
+    for f in tracked.fields:
+        if f.name not in have:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif have[f.name] == f.dataType:
+            cols.append(F.col(f.name))
+        else:
+            cast = F.col(f.name).try_cast(f.dataType)
+            cols.append(cast.alias(f.name))
+            failed.append(
+                F.when(F.col(f.name).isNotNull() & cast.isNull(), F.col(f.name).cast(StringType())).alias(f.name)
+            )
+    if failed:
+        rescued = F.to_json(F.struct(*failed))
+        rescue = F.when(rescued != "{}", rescued)
+    else:
+        rescue = F.lit(None).cast("string")
+    return df.select(*cols, rescue.alias(RESCUE_COLUMN))
+
+
+def _footer_groups(spark: SparkSession, paths: list[str], fmt: str) -> list[list[str]]:
+    try:
+        spark.read.format(fmt).option("mergeSchema", "true").load(paths).schema
+        return [paths]
+    except Exception:  # conflicting types: fall back to one footer read per file
+        groups: dict[str, list[str]] = {}
+        for p in paths:
+            groups.setdefault(spark.read.format(fmt).load(p).schema.json(), []).append(p)
+        return list(groups.values())
+
+
+def start_rescue_ingest(
+    spark: SparkSession, ds: Dataset, wh: Warehouse, tracked: StructType
+) -> StreamingQuery:
+    """Land new files of ``ds`` under ``bronze/<name>``, rescuing values of the wrong type."""
+    target = wh.table_dir("bronze", ds.name)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        paths = [r["path"] for r in batch.collect()]
+        if not paths:
+            return
+        parts = [conform(spark.read.format(ds.fmt).load(g), tracked) for g in _footer_groups(spark, paths, ds.fmt)]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        out.write.mode("overwrite").parquet(f"{target}/b{batch_id:010d}")
+
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.format("binaryFile").schema(listing).load(ds.source).select("path")
+    return start_available(files.writeStream.foreachBatch(land), wh.checkpoint(f"bronze_{ds.name}"))
+
+
+def read_rescued_bronze(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    return spark.read.parquet(f"{wh.table_dir('bronze', name)}/b*")

@@ -2,8 +2,8 @@
 
 The schema of a dataset is kept as versioned JSON text under the dataset's schema folder.
 Later runs read it instead of re-inferring, which a file stream needs (it requires an
-explicit schema).  New source columns are appended in source order; existing columns keep
-their type and position, so earlier bronze files never need rewriting.
+explicit schema).  New source columns are added at their source position; existing columns
+keep their type, so earlier bronze files (read by column name) never need rewriting.
 """
 
 from __future__ import annotations
@@ -35,18 +35,59 @@ def save_schema(spark: SparkSession, schema_dir: str, schema: StructType) -> Non
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.text(path)
 
 
+def _landed_files(spark: SparkSession, source: str) -> list[tuple[int, str]]:
+    """(modification time, path) of every landed file matching ``source`` (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(source)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jpath) or []
+    return sorted((s.getModificationTime(), str(s.getPath())) for s in found if s.isFile())
+
+
 def infer_schema(spark: SparkSession, source: str, fmt: str = "parquet") -> StructType:
-    """Merged schema of the landed files (footers only for Parquet)."""
-    return spark.read.format(fmt).option("mergeSchema", "true").load(source).schema
+    """Schema of the landed files, in the column order of the newest file.
+
+    Column types come from a distributed footer merge.  When files disagree on a column's
+    type, the oldest file that has the column decides it; the others are rescued at
+    ingestion.
+    """
+    files = _landed_files(spark, source)
+    try:
+        merged = spark.read.format(fmt).option("mergeSchema", "true").load(source).schema
+    except Exception:  # conflicting column types: fold the file schemas, oldest first
+        merged = None
+        for _, path in files:
+            merged = extend_schema(merged, spark.read.format(fmt).load(path).schema)
+        if merged is None:
+            raise
+    if not files:
+        return merged
+    newest = spark.read.format(fmt).load(files[-1][1]).schema
+    types = {f.name: f.dataType for f in merged.fields}
+    ordered = [StructField(f.name, types[f.name], True) for f in newest.fields if f.name in types]
+    return extend_schema(StructType(ordered), merged)
 
 
 def extend_schema(tracked: StructType | None, seen: StructType) -> StructType:
-    """Tracked columns first, unchanged; then columns only ``seen`` has, in its order."""
+    """Tracked columns keep their types; columns only ``seen`` has are added.
+
+    A new column is placed right after the column that precedes it in ``seen``, so the
+    tracked order is the source order whichever file first showed the column.
+    """
     if tracked is None:
         return StructType([StructField(f.name, f.dataType, True) for f in seen.fields])
-    names = {f.name for f in tracked.fields}
-    added = [StructField(f.name, f.dataType, True) for f in seen.fields if f.name not in names]
-    return StructType(list(tracked.fields) + added)
+    fields = list(tracked.fields)
+    for i, f in enumerate(seen.fields):
+        if any(t.name == f.name for t in fields):
+            continue
+        at = 0
+        for prev in reversed(seen.fields[:i]):
+            idx = next((j for j, t in enumerate(fields) if t.name == prev.name), None)
+            if idx is not None:
+                at = idx + 1
+                break
+        fields.insert(at, StructField(f.name, f.dataType, True))
+    return StructType(fields)
 
 
 def track_schema(

@@ -78,7 +78,9 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
         spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
 
 
-def register_stream_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+def register_stream_table(
+    spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema=None
+) -> None:
     """Name an append-only folder written by a stream, re-reading its current schema.
 
     Reads of such a table, by name or by path, go through the sink's commit log, so files
@@ -88,7 +90,10 @@ def register_stream_table(spark: SparkSession, name: str, path: str, fmt: str =
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    if schema is None:
+        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    else:
+        spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
