@@ -44,4 +44,6 @@ def upsert_rows(
         kept = target.join(src_keys, null_safe_condition(target, src_keys, keys), "left_anti")
     else:
         kept = target.join(src_keys, keys, "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    # A source with new columns (a grown schema) widens the table; older rows read NULL.
+    columns = list(source.columns) + [c for c in target.columns if c not in source.columns]
+    return kept.unionByName(source, allowMissingColumns=True).select(*columns)

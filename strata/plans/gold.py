@@ -127,8 +127,8 @@ def start_product_stage(spark: SparkSession, wh: Warehouse, silver_schema: Struc
     return start_available(writer, wh.checkpoint("gold_dimproducts_stage"))
 
 
-def register_product_stage(spark: SparkSession, wh: Warehouse) -> str:
-    register_stream_table(spark, PRODUCT_STAGE, wh.table_dir("gold", "dimproducts_stage"))
+def register_product_stage(spark: SparkSession, wh: Warehouse, schema: StructType) -> str:
+    register_stream_table(spark, PRODUCT_STAGE, wh.table_dir("gold", "dimproducts_stage"), schema=schema)
     return PRODUCT_STAGE
 
 

@@ -92,9 +92,17 @@ def silver_transform(spark: SparkSession, dataset: str) -> Callable[[DataFrame],
     raise ValueError(f"no silver stream for {dataset}")
 
 
+def silver_schema(spark: SparkSession, wh: Warehouse, dataset: str):
+    """Schema of a silver table: the silver transform applied to the tracked bronze schema."""
+    empty = spark.createDataFrame([], bronze_schema(spark, wh, dataset))
+    return silver_transform(spark, dataset)(empty).schema
+
+
 def register_silver(spark: SparkSession, wh: Warehouse, dataset: str) -> str:
     name = SILVER_TABLES[dataset]
-    register_stream_table(spark, f"silver.{name}", wh.table_dir("silver", name))
+    register_stream_table(
+        spark, f"silver.{name}", wh.table_dir("silver", name), schema=silver_schema(spark, wh, dataset)
+    )
     return f"silver.{name}"
 
 

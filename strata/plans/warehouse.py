@@ -54,7 +54,7 @@ def run_silver(spark: SparkSession, wh: Warehouse, datasets: Sequence[str]) -> l
 
 
 def _silver_schema(spark: SparkSession, wh: Warehouse, name: str):
-    return spark.read.parquet(wh.table_dir("silver", name)).schema
+    return spark.read.table(f"silver.{name}").schema
 
 
 def start_customer_dimension(spark: SparkSession, wh: Warehouse, load_time: Column) -> StreamingQuery:
@@ -72,7 +72,7 @@ def run_gold(spark: SparkSession, wh: Warehouse, load_time: Column) -> list[str]
     await_all([start_customer_dimension(spark, wh, load_time)])
     silver_products = _silver_schema(spark, wh, "products_silver")
     await_all([gold.start_product_stage(spark, wh, silver_products)])
-    gold.register_product_stage(spark, wh)
+    gold.register_product_stage(spark, wh, silver_products)
     stage_schema = spark.read.table(gold.PRODUCT_STAGE).schema
     await_all([gold.start_product_history(spark, wh, stage_schema)])
     await_all([gold.start_fact_stream(spark, wh, _silver_schema(spark, wh, "orders_silver"))])

@@ -72,10 +72,14 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     if table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+        new_schema = spark.read.format(fmt).load(path).schema
+        if spark.read.table(name).schema == new_schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return
+        # The schema grew: re-create the external entry (the files are untouched).
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
 
 
 def register_stream_table(
