@@ -37,12 +37,16 @@ def call_function(name: str, *cols: Column | str) -> Column:
     return F.call_function(name, *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def _upper_batch(values: pd.Series) -> pd.Series:
-    # Python's str.upper applies full Unicode case mapping (ß -> SS); NULL stays NULL.
-    return values.str.upper()
+def register_upper_function(spark: SparkSession) -> str:
+    """Register ``upper_func(STRING) -> STRING`` for SQL in this session.
 
+    The function is defined here so it is shipped to Python workers by value and does not
+    need this package installed on them.
+    """
 
-def register_upper_function(spark: SparkSession) -> str:
-    """Register ``upper_func(STRING) -> STRING`` for SQL in this session."""
-    spark.udf.register(UPPER_FUNCTION, pandas_udf(_upper_batch, StringType()))
+    def upper_batch(values: pd.Series) -> pd.Series:
+        # Python's str.upper applies full Unicode case mapping (ß -> SS); NULL stays NULL.
+        return values.str.upper()
+
+    spark.udf.register(UPPER_FUNCTION, pandas_udf(upper_batch, StringType()))
     return UPPER_FUNCTION
