@@ -93,15 +93,33 @@ def customers_by_clean_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return std.groupBy("domains").agg(F.count_distinct("customer_id").alias("customers"))
 
 
+# Groups whose estimate is below this are counted exactly (estimates can be off by one there).
+EXACT_BELOW = 1000
+
+
 def approx_distinct_customers_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per standardised domain (rsd 1%).
+    """Distinct customers per standardised domain: HyperLogLog++ (rsd 1%) for large groups.
 
-    Small groups are exact: HLL++ uses exact linear counting at low cardinality.
+    Groups estimated below ``EXACT_BELOW`` are recounted exactly from their distinct
+    (domain, customer) pairs; only those groups' rows take part, so the exact pass is
+    bounded by ``EXACT_BELOW`` pairs per small group.
     """
-    std = customers_standardized(spark, data_dir)
-    return std.groupBy("domains").agg(
+    std = customers_standardized(spark, data_dir).select("domains", "customer_id")
+    approx = std.groupBy("domains").agg(
         F.approx_count_distinct("customer_id", rsd=0.01).alias("approx_customers")
     )
+    small = approx.filter(F.col("approx_customers") < EXACT_BELOW).select(F.col("domains").alias("_d"))
+    exact = (
+        std.join(small, std["domains"].eqNullSafe(small["_d"]), "left_semi")
+        .distinct()
+        .groupBy("domains")
+        .agg(F.count("customer_id").alias("_exact"))
+        .withColumnRenamed("domains", "_d")
+    )
+    joined = approx.join(exact, approx["domains"].eqNullSafe(exact["_d"]), "left")
+    return joined.select(
+        "domains", F.coalesce(F.col("_exact"), F.col("approx_customers")).alias("approx_customers")
+    )
 
 
 def dim_customers_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
