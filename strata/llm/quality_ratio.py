@@ -17,7 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import read_table, utf8
@@ -36,9 +36,12 @@ MAX_TRUSTED = 100_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Characters that junk text is full of.
-SYMBOLS = b"#*$%&|<>"
+SYMBOLS = (b"#", b"*", b"$", b"%", b"&", b"|", b"<", b">")
 
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double"
+VERDICT = (
+    "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,"
+    "score:double,base_failed:boolean,kept:boolean>"
+)
 
 
 class _WordCodes(dict):
@@ -111,43 +114,41 @@ def repeated_window_words(codes: np.ndarray) -> int:
     return int(covered.sum())
 
 
-def measure_text(text: bytes, ratios: np.ndarray, known: _WordCodes) -> tuple:
-    """The columns of ``MEASURES`` for one text."""
+def judge_text(text: bytes, ratios: np.ndarray, known: _WordCodes, min_score: float = MIN_SCORE) -> dict:
+    """The fields of ``VERDICT`` for one text."""
     words = text.split()
-    if not words:
-        return 0, 0, 0, 0, 0, 0.0
     lines = [line for line in text.split(b"\n") if line.strip(b" \t\v\f\r")]
     spaces = len(text) - sum(map(len, words))
-    found = ngram_buckets(_codes(text.lower().split(), known))
-    return (
-        len(words),
-        len(text.decode("utf-8", "replace")) - spaces,
-        sum(map(text.count, (SYMBOLS[i : i + 1] for i in range(len(SYMBOLS))))),
-        len(lines) - len(set(lines)),
-        repeated_window_words(_codes(words, known)),
-        float(ratios[found].mean()),
-    )
-
-
-def quality_verdicts(docs: DataFrame, ratios: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:
-    """Add the measures, ``base_failed`` and ``kept`` to every document.
-
-    NULL and empty texts have no words, fail the length rule and are not kept.  Columns of
-    ``docs`` named like an added one are replaced.
+    repeated = repeated_window_words(_codes(words, known))
+    score = float(ratios[ngram_buckets(_codes(text.lower().split(), known))].mean()) if words else 0.0
+    failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
+    return {
+        "n_words": len(words),
+        "word_chars": len(text.decode("utf-8", "replace")) - spaces,
+        "n_symbols": sum(text.count(symbol) for symbol in SYMBOLS),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": repeated,
+        "score": score,
+        "base_failed": failed,
+        "kept": not failed and score >= min_score,
+    }
+
+
+def quality_verdict(spark: SparkSession, text: str | Column, ratios: np.ndarray, min_score: float = MIN_SCORE) -> Column:
+    """Measures and verdict of each text, as a struct with the fields of ``VERDICT``.
+
+    NULL and empty texts have no words, fail the length rule and are not kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    shared = spark.sparkContext.broadcast(ratios)
 
-    @F.pandas_udf(MEASURES)
-    def measures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, names = _WordCodes(), [part.split()[0] for part in MEASURES.split(", ")]
-        for batch in texts:
-            yield pd.DataFrame([measure_text(text, shared.value, known) for text in batch], columns=names)
+    @F.pandas_udf(VERDICT)
+    def verdicts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = _WordCodes()
+        for texts in batches:
+            found = [judge_text(text, shared.value, known, min_score) for text in texts]
+            yield pd.DataFrame(found, columns=list(judge_text(b"", shared.value, known)))
 
-    names = [part.split()[0] for part in MEASURES.split(", ")]
-    found = docs.withColumn("_measures", measures(utf8("text")))
-    found = found.withColumns({name: F.col(f"_measures.{name}") for name in names}).drop("_measures")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return found.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= min_score))
+    return verdicts(utf8(text))
 
 
 def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -161,4 +162,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     docs = read_table(spark, folder, "documents")
     ratios = train_log_ratios(with_trust(docs, read_table(spark, folder, "labels")))
-    return quality_verdicts(docs.select("doc_id", "text"), ratios).drop("text")
+    return docs.select("doc_id", quality_verdict(spark, "text", ratios).alias("found")).select("doc_id", "found.*")

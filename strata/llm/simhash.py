@@ -173,11 +173,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("best")
-    chosen = groups.groupBy("root").agg(best).select(F.col("best.doc_id").alias("_id"), F.col("best.text_hash").alias("_hash"))
-    chosen = stored(chosen, "kept-documents")
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    same = hashed["doc_id"].eqNullSafe(chosen["_id"]) & (hashed["_text_hash"] == chosen["_hash"])
-    return hashed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    chosen = stored(groups.groupBy("root").agg(best).select("best.doc_id", "best.text_hash"), "kept-documents")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    same = rows["id"].eqNullSafe(chosen["doc_id"]) & (rows["hash"] == chosen["text_hash"])
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
