@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import os
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -35,12 +36,40 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a named job under the shared work root."""
-    root = work_root(spark)
-    path = f"{root}/strata/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """Path of a new folder for one run of a named job under the shared work root."""
+    return f"{work_root(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and the path as its object."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+_intermediate: list[tuple] = []
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    This cuts the lineage, survives lost executors, lets later steps read single columns, and
+    gives Spark the table's true size, from which it decides whether a join may broadcast it.
+    The files are deleted when the application ends.
+    """
+    spark = df.sparkSession
+    path = new_run_root(spark, name)
+    _intermediate.append(file_system(spark, path))
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@atexit.register
+def _delete_intermediate() -> None:
+    for system, folder in _intermediate:
+        try:
+            system.delete(folder, True)
+        except (Py4JError, OSError):  # the JVM has gone
+            return
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
