@@ -11,25 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import new_run_root
+from strata.session import stored
+
+__all__ = ["read_table", "stored", "text_bytes", "utf8"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    This cuts the lineage, survives lost executors, lets later steps read single columns, and
-    gives Spark the table's true size, from which it decides whether a join may broadcast it.
-    """
-    spark = df.sparkSession
-    path = f"{new_run_root(spark, name)}/data"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def utf8(text: str | Column) -> Column:
     """The text as UTF-8 bytes; NULL is an empty text."""
     column = F.col(text) if isinstance(text, str) else text

@@ -44,7 +44,7 @@ VERDICT = (
 )
 
 
-class _WordCodes(dict):
+class WordCodes(dict):
     """CRC-32 of each word, remembered while the memory stays small."""
 
     def __missing__(self, word: bytes) -> int:
@@ -61,15 +61,20 @@ def ngram_buckets(codes: np.ndarray) -> np.ndarray:
     return np.concatenate([codes % half, half + pairs % half]).astype(np.int64)
 
 
-def _codes(words: list[bytes], known: _WordCodes) -> np.ndarray:
+def word_codes(words: list[bytes], known: WordCodes) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
+def text_buckets(text: bytes, known: WordCodes) -> np.ndarray:
+    """N-gram buckets of a text, without regard to case."""
+    return ngram_buckets(word_codes(text.lower().split(), known))
+
+
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    raw, trusted, known = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64), _WordCodes()
+    raw, trusted, known = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64), WordCodes()
     for batch in batches:
         for text, is_trusted in zip(batch["text"], batch["trusted"]):
-            found = ngram_buckets(_codes(text.lower().split(), known))
+            found = text_buckets(text, known)
             np.add.at(raw, found, 1)
             if is_trusted:
                 np.add.at(trusted, found, 1)
@@ -114,13 +119,13 @@ def repeated_window_words(codes: np.ndarray) -> int:
     return int(covered.sum())
 
 
-def judge_text(text: bytes, ratios: np.ndarray, known: _WordCodes, min_score: float = MIN_SCORE) -> dict:
+def judge_text(text: bytes, ratios: np.ndarray, known: WordCodes, min_score: float = MIN_SCORE) -> dict:
     """The fields of ``VERDICT`` for one text."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip(b" \t\v\f\r")]
     spaces = len(text) - sum(map(len, words))
-    repeated = repeated_window_words(_codes(words, known))
-    score = float(ratios[ngram_buckets(_codes(text.lower().split(), known))].mean()) if words else 0.0
+    repeated = repeated_window_words(word_codes(words, known))
+    score = float(ratios[text_buckets(text, known)].mean()) if words else 0.0
     failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
     return {
         "n_words": len(words),
@@ -143,7 +148,7 @@ def quality_verdict(spark: SparkSession, text: str | Column, ratios: np.ndarray,
 
     @F.pandas_udf(VERDICT)
     def verdicts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = _WordCodes()
+        known = WordCodes()
         for texts in batches:
             found = [judge_text(text, shared.value, known, min_score) for text in texts]
             yield pd.DataFrame(found, columns=list(judge_text(b"", shared.value, known)))

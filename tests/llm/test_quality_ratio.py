@@ -25,7 +25,7 @@ def plain_measures(text):
 def test_measures_equal_plain_ones():
     texts = ["", " \n ", "a", "a a a a", "a b c a b c d", "é ü x 😀 #|\n\n b\tc\n b\tc\nÀ b C\vd\fe\rf", f"{GOOD}\n" * 3, JUNK * 9]
     for text in texts:
-        got = qr.judge_text(text.encode(), NO_RATIOS, qr._WordCodes())
+        got = qr.judge_text(text.encode(), NO_RATIOS, qr.WordCodes())
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
         assert tuple(got[n] for n in names) == plain_measures(text), text
 
