@@ -9,11 +9,3 @@ from pyspark.sql import functions as F
 def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     """Rows whose column equals the value exactly (case-sensitive, no trimming)."""
     return df.filter(F.col(col) == F.lit(value))
-
-
-def filter_is_null(df: DataFrame, col: str) -> DataFrame:
-    return df.filter(F.col(col).isNull())
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.filter(F.col(col).isNotNull())

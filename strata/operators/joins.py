@@ -26,11 +26,6 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return cond
 
 
-def join_left_lookup(src: DataFrame, dim: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Attach the dimension row (if any) to every incoming row."""
-    return src.join(dim, _keys(keys), "left")
-
-
 def join_new_rows(
     src: DataFrame, dim: DataFrame, keys: str | Sequence[str], null_safe: bool = False
 ) -> DataFrame:

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from strata.functions.dates import utc_month_text
 from strata.operators.aggregates import dedup_by_key, latest_per_key
-from strata.operators.joins import KeyLookup, join_resolve_keys
+from strata.operators.joins import KeyLookup, join_resolve_keys, null_safe_condition
 from strata.operators.quality import PRODUCT_RULES, expect_or_drop, rule_passes
 from strata.operators.scd import scd1_apply, scd2_history
 from strata.operators.upsert import upsert_rows
+from strata.plans.history import declare_history, history_table, rebuild_history
+from strata.session import stored
+from strata.sources.partitions import partitioned_table, replace_partitions
 from strata.sources.tables import (
     Warehouse,
     owned_table_exists,
@@ -32,15 +36,18 @@ CUSTOMER_ATTRIBUTES = ["email", "city", "state", "domains", "full_name"]
 CUSTOMER_RECORD_ORDER = ["updated_at", "landed_at", "source_file", "email", "city", "state", "full_name"]
 
 PRODUCT_KEY = "product_id"
+PRODUCT_SK = "DimProductKey"
 PRODUCT_SEQUENCE = "updated_at"
 PRODUCT_TRACKED = ["product_name", "brand", "category", "price", "discounted_price"]
 # One change per product and update time: the latest landed, then by file and values.
 PRODUCT_CHANGE_ORDER = ["landed_at", "source_file", "product_name", "brand", "category", "price"]
 PRODUCT_RECORD_ORDER = ["updated_at", "landed_at", "source_file", "product_name", "brand", "category", "price"]
 
+#: The fact is stored by order month, so an upsert rewrites only the months it touches.
+FACT_PARTITION = "order_month"
 FACT_GRAIN = ["order_id", "customer_id", "product_id"]
-# The surviving row of a grain: latest landed, then largest amount, then file.
-FACT_SURVIVOR_ORDER = ["landed_at", "total_amount", "source_file"]
+# The surviving row of a grain: latest landed, then largest amount, file, date and channel.
+FACT_SURVIVOR_ORDER = ["landed_at", "total_amount", "source_file", "order_date", "channel"]
 
 DIM_CUSTOMERS = "gold.dimcustomers"
 DIM_PRODUCTS = "gold.dimproducts"
@@ -81,6 +88,36 @@ def load_customer_dimension(
     return DIM_CUSTOMERS
 
 
+# ---------------------------------------------------------------- customers (type 2)
+
+CUSTOMER_HISTORY = "gold.dimcustomers_history"
+CUSTOMER_CHANGES = "customer_changes"
+# One change per customer and update time: the latest landed, then by file and values.
+CUSTOMER_CHANGE_ORDER = ["landed_at", "source_file", "email", "city", "state", "full_name"]
+
+
+def customer_history(silver_customers: DataFrame) -> DataFrame:
+    """Type 2 customer history from silver customer rows sequenced by update time."""
+    return scd2_history(silver_customers, [CUSTOMER_KEY], "updated_at", CUSTOMER_ATTRIBUTES, CUSTOMER_CHANGE_ORDER)
+
+
+def apply_customer_changes(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> None:
+    """Rebuild the history of the customers in ``batch`` from the silver table."""
+    log = spark.read.parquet(wh.table_dir("silver", "customers_silver"))
+    rebuild_history(spark, wh, CUSTOMER_HISTORY, batch, log, CUSTOMER_KEY, customer_history)
+
+
+def start_customer_history(spark: SparkSession, wh: Warehouse, silver_schema: StructType) -> StreamingQuery:
+    """Keep the customer history current from the streaming view ``customer_changes``."""
+    empty = spark.createDataFrame([], silver_schema)
+    declare_history(spark, wh, CUSTOMER_HISTORY, customer_history(empty).schema)
+    spark.readStream.schema(silver_schema).parquet(wh.table_dir("silver", "customers_silver")).createOrReplaceTempView(CUSTOMER_CHANGES)
+    writer = spark.table(CUSTOMER_CHANGES).select(CUSTOMER_KEY).writeStream.foreachBatch(
+        lambda df, _batch_id: apply_customer_changes(spark, wh, df)
+    )
+    return start_available(writer, wh.checkpoint("gold_dimcustomers_history"))
+
+
 # ---------------------------------------------------------------- products (type 2)
 
 def validated_products(silver_products: DataFrame) -> DataFrame:
@@ -134,24 +171,13 @@ def register_product_stage(spark: SparkSession, wh: Warehouse, schema: StructTyp
 
 def declare_product_dimension(spark: SparkSession, wh: Warehouse, stage_schema: StructType) -> None:
     """Create the (empty) history table before the first change arrives."""
-    root = wh.table_dir("gold", "dimproducts")
-    if not owned_table_exists(spark, DIM_PRODUCTS, root):
-        publish(spark, spark.createDataFrame([], history_schema(stage_schema)), DIM_PRODUCTS, root)
+    declare_history(spark, wh, DIM_PRODUCTS, history_schema(stage_schema))
 
 
 def apply_product_changes(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> None:
-    """Rebuild the history of the products in ``batch`` from their full change log.
-
-    Reading every stage row of the affected keys (not the stored history) is what lets a
-    late change split the version it falls into, and makes replays harmless.
-    """
-    keys = batch.select(PRODUCT_KEY).filter(F.col(PRODUCT_KEY).isNotNull()).distinct()
+    """Rebuild the history of the products in ``batch`` from the stage, their full change log."""
     stage = spark.read.parquet(wh.table_dir("gold", "dimproducts_stage"))
-    changes = stage.join(keys, PRODUCT_KEY, "left_semi")
-    rebuilt = product_history(changes)
-    current = spark.read.table(DIM_PRODUCTS)
-    kept = current.join(keys, PRODUCT_KEY, "left_anti")
-    publish(spark, kept.unionByName(rebuilt), DIM_PRODUCTS, wh.table_dir("gold", "dimproducts"))
+    rebuild_history(spark, wh, DIM_PRODUCTS, batch, stage, PRODUCT_KEY, product_history)
 
 
 def start_product_history(spark: SparkSession, wh: Warehouse, stage_schema: StructType) -> StreamingQuery:
@@ -177,16 +203,52 @@ def resolve_fact_keys(orders: DataFrame, dim_customers: DataFrame, products: Dat
         orders,
         [
             KeyLookup(dim_customers, CUSTOMER_KEY, CUSTOMER_SK, CUSTOMER_SK),
-            KeyLookup(product_keys(products), PRODUCT_KEY, PRODUCT_KEY, "DimProductKey"),
+            KeyLookup(product_keys(products), PRODUCT_KEY, PRODUCT_KEY, PRODUCT_SK),
         ],
     )
-    return resolved.select(*orders.columns, CUSTOMER_SK, "DimProductKey")
+    return resolved.select(*orders.columns, CUSTOMER_SK, PRODUCT_SK)
+
+
+def fact_grains(orders: DataFrame) -> DataFrame:
+    """The surviving order row of each (order, customer, product)."""
+    return dedup_by_key(orders, FACT_GRAIN, FACT_SURVIVOR_ORDER)
 
 
 def fact_rows(orders: DataFrame, dim_customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per (order, customer, product) grain with resolved dimension keys."""
-    survivors = dedup_by_key(orders, FACT_GRAIN, FACT_SURVIVOR_ORDER)
-    return resolve_fact_keys(survivors, dim_customers, products)
+    return resolve_fact_keys(fact_grains(orders), dim_customers, products)
+
+
+def fact_table(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
+    """The stored fact, without its partition column; None before the first load."""
+    table = partitioned_table(spark, FACT_ORDERS, wh.table_dir("gold", "factorders"), FACT_PARTITION)
+    return None if table is None else table.drop(FACT_PARTITION)
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FACT_PARTITION, F.coalesce(utc_month_text("order_date"), F.lit("none")))
+
+
+def upsert_fact(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> None:
+    """Replace fact rows of the same grain (NULL = NULL) by ``rows``, one per grain; add the rest.
+
+    Only order months that hold a new or a replaced row are written again.  An order whose date
+    has changed leaves its old month.
+    """
+    root = wh.table_dir("gold", "factorders")
+    source = _by_month(stored(rows, "fact-batch"))
+    touched = source.select(FACT_PARTITION)
+    table = partitioned_table(spark, FACT_ORDERS, root, FACT_PARTITION)
+    if table is not None:
+        same = null_safe_condition(table, source, FACT_GRAIN)
+        touched = touched.unionAll(table.join(source, same, "left_semi").select(FACT_PARTITION))
+    months = sorted(row[0] for row in touched.distinct().collect())
+    if not months:
+        return
+    if table is not None:
+        source = upsert_rows(table.filter(F.col(FACT_PARTITION).isin(months)), source, FACT_GRAIN, check_source=False)
+    columns = [name for name in source.columns if name != FACT_PARTITION]
+    replace_partitions(spark, source.select(*columns, FACT_PARTITION), months, FACT_ORDERS, root, FACT_PARTITION)
 
 
 def load_fact(
@@ -195,15 +257,27 @@ def load_fact(
     orders: DataFrame,
     dim_customers: DataFrame,
     products: DataFrame,
-) -> str:
-    """Create ``gold.factorders`` on first load; afterwards upsert on the grain (NULL = NULL)."""
-    root = wh.table_dir("gold", "factorders")
-    rows = fact_rows(orders, dim_customers, products)
-    if owned_table_exists(spark, FACT_ORDERS, root):
-        target = spark.read.table(FACT_ORDERS)
-        rows = upsert_rows(target, rows, FACT_GRAIN, null_safe=True, check_source=False)
-    publish(spark, rows, FACT_ORDERS, root)
-    return FACT_ORDERS
+) -> DataFrame:
+    """Create ``gold.factorders`` on first load; afterwards upsert.  Returns the whole fact."""
+    upsert_fact(spark, wh, fact_rows(orders, dim_customers, products))
+    return fact_table(spark, wh)
+
+
+def fill_fact_keys(spark: SparkSession, wh: Warehouse, dim_customers: DataFrame, products: DataFrame) -> None:
+    """Set missing dimension keys of fact rows whose customer or product is known by now.
+
+    Keys that are set never change, and NULL ids never match.
+    """
+    fact = fact_table(spark, wh)
+    if fact is None:
+        return
+    open_rows = fact.filter(
+        (F.col(CUSTOMER_SK).isNull() & F.col("customer_id").isNotNull()) | (F.col(PRODUCT_SK).isNull() & F.col("product_id").isNotNull())
+    ).withColumnsRenamed({CUSTOMER_SK: "_customer", PRODUCT_SK: "_product"})
+    found = resolve_fact_keys(open_rows, dim_customers, products)
+    news = (F.col("_customer").isNull() & F.col(CUSTOMER_SK).isNotNull()) | (F.col("_product").isNull() & F.col(PRODUCT_SK).isNotNull())
+    filled = found.filter(news).withColumns({CUSTOMER_SK: F.coalesce("_customer", CUSTOMER_SK), PRODUCT_SK: F.coalesce("_product", PRODUCT_SK)})
+    upsert_fact(spark, wh, filled.select(*fact.columns))
 
 
 def start_fact_stream(
@@ -213,7 +287,7 @@ def start_fact_stream(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         load_fact(
-            spark, wh, batch, spark.read.table(DIM_CUSTOMERS), spark.read.table(DIM_PRODUCTS)
+            spark, wh, batch, spark.read.table(DIM_CUSTOMERS), history_table(spark, wh, DIM_PRODUCTS)
         )
 
     source = spark.readStream.schema(silver_schema).parquet(wh.table_dir("silver", "orders_silver"))

@@ -68,9 +68,8 @@ def start_silver_stream(
     transform: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
     """Stream new bronze rows of ``dataset`` through ``transform`` into its silver folder."""
-    source = spark.readStream.schema(bronze_schema(spark, wh, dataset)).parquet(
-        wh.table_dir("bronze", dataset)
-    )
+    reader = spark.readStream.schema(bronze_schema(spark, wh, dataset)).option("recursiveFileLookup", "true")
+    source = reader.parquet(wh.table_dir("bronze", dataset))
     name = SILVER_TABLES[dataset]
     writer = (
         transform(source)
@@ -113,10 +112,6 @@ def refresh_silver_regions(spark: SparkSession, wh: Warehouse) -> str:
     return "silver.regions_silver"
 
 
-def silver_table(spark: SparkSession, wh: Warehouse, dataset: str) -> DataFrame:
-    return spark.read.parquet(wh.table_dir("silver", SILVER_TABLES[dataset]))
-
-
 def bronze_as_batch(raw: DataFrame) -> DataFrame:
     """A landed table read in one batch, shaped as its bronze table (rescue column NULL)."""
     return raw.withColumn(RESCUE_COLUMN, F.lit(None).cast("string"))

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans import gold, silver
+from strata.plans.history import history_table
 from strata.sources.ingest import Dataset, register_bronze, start_ingest
-from strata.sources.tables import Warehouse, ensure_databases, list_tables, path_exists, table_location
+from strata.sources.schema_tracking import load_schema
+from strata.sources.tables import Warehouse, ensure_databases, list_tables, table_location
 from strata.streaming.runner import await_all, start_available
 
 DATASETS = ("orders", "customers", "products", "regions")
@@ -35,8 +37,8 @@ def run_bronze(spark: SparkSession, wh: Warehouse, datasets: Sequence[Dataset])
     queries = [start_ingest(spark, ds, wh) for ds in datasets]
     await_all(queries)
     for ds in datasets:
-        if path_exists(spark, wh.table_dir("bronze", ds.name) + "/_spark_metadata"):
-            register_bronze(spark, ds, wh)
+        if load_schema(spark, wh.schema_dir(ds.name)):
+            register_bronze(spark, ds.name, wh)
     return [f"bronze.{ds.name}" for ds in datasets]
 
 
@@ -76,6 +78,8 @@ def run_gold(spark: SparkSession, wh: Warehouse, load_time: Column) -> list[str]
     stage_schema = spark.read.table(gold.PRODUCT_STAGE).schema
     await_all([gold.start_product_history(spark, wh, stage_schema)])
     await_all([gold.start_fact_stream(spark, wh, _silver_schema(spark, wh, "orders_silver"))])
+    # Orders may have arrived before their customer or product.
+    gold.fill_fact_keys(spark, wh, spark.read.table(gold.DIM_CUSTOMERS), history_table(spark, wh, gold.DIM_PRODUCTS))
     return [gold.DIM_CUSTOMERS, gold.PRODUCT_STAGE, gold.DIM_PRODUCTS, gold.FACT_ORDERS]
 
 

@@ -11,15 +11,17 @@ from strata.operators.cleaning import standardize_customers
 from strata.operators.filters import filter_equals
 from strata.operators.joins import join_existing_rows, join_new_rows
 from strata.operators.keys import assign_surrogate_keys
-from strata.operators.scd import scd2_history
 from strata.operators.upsert import upsert_rows
 from strata.plans.gold import (
     CUSTOMER_ATTRIBUTES,
     CUSTOMER_KEY,
     CUSTOMER_SK,
+    customer_history,
     latest_customers,
+    load_customer_dimension,
 )
 from strata.queries.common import (
+    FIRST_LOAD_TIME,
     SECOND_LOAD_TIME,
     customer_batches,
     initial_customer_dimension,
@@ -68,11 +70,13 @@ def customers_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_bad_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer records whose email is missing or malformed, with the reason."""
+    """Customer records whose email is missing or malformed, with the reason, as a table."""
     raw = raw_table(spark, data_dir, "raw_customers")
-    return raw.select(
-        "customer_id", "email", email_problem("email").alias("reason"), "landed_at", "source_file"
-    ).filter(F.col("reason").isNotNull())
+    rows = raw.select("customer_id", "email", email_problem("email").alias("reason"), "landed_at", "source_file")
+    wh = Warehouse(new_run_root(spark, "customers_quarantine"))
+    bad = rows.filter(F.col("reason").isNotNull())
+    publish(spark, bad, "silver.customers_quarantine", wh.table_dir("silver", "customers_quarantine"))
+    return spark.read.table("silver.customers_quarantine")
 
 
 CUSTOMERS_BAD_EMAILS_SQL = """
@@ -93,55 +97,28 @@ def customers_by_clean_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return std.groupBy("domains").agg(F.count_distinct("customer_id").alias("customers"))
 
 
-# Groups whose estimate is below this are counted exactly (estimates can be off by one there).
-EXACT_BELOW = 1000
-
-
 def approx_distinct_customers_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers per standardised domain: HyperLogLog++ (rsd 1%) for large groups.
+    """Estimated distinct customers per standardised domain, from sketches of 2^14 buckets.
 
-    Groups estimated below ``EXACT_BELOW`` are recounted exactly from their distinct
-    (domain, customer) pairs; only those groups' rows take part, so the exact pass is
-    bounded by ``EXACT_BELOW`` pairs per small group.
+    The sketches are exact for small groups and off by about 1% for large ones.
     """
-    std = customers_standardized(spark, data_dir).select("domains", "customer_id")
-    approx = std.groupBy("domains").agg(
-        F.approx_count_distinct("customer_id", rsd=0.01).alias("approx_customers")
-    )
-    small = approx.filter(F.col("approx_customers") < EXACT_BELOW).select(F.col("domains").alias("_d"))
-    exact = (
-        std.join(small, std["domains"].eqNullSafe(small["_d"]), "left_semi")
-        .distinct()
-        .groupBy("domains")
-        .agg(F.count("customer_id").alias("_exact"))
-        .withColumnRenamed("domains", "_d")
-    )
-    joined = approx.join(exact, approx["domains"].eqNullSafe(exact["_d"]), "left")
-    return joined.select(
-        "domains", F.coalesce(F.col("_exact"), F.col("approx_customers")).alias("approx_customers")
-    )
+    std = customers_standardized(spark, data_dir)
+    sketches = std.groupBy("domains").agg(F.hll_sketch_agg("customer_id", F.lit(14)).alias("sketch"))
+    return sketches.select("domains", F.hll_sketch_estimate("sketch").alias("approx_customers"))
 
 
 def dim_customers_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of the type 1 dimension, written and registered as gold.dimcustomers."""
-    from strata.plans.gold import load_customer_dimension
-    from strata.queries.common import FIRST_LOAD_TIME
-
     wh = Warehouse(new_run_root(spark, "dimcustomers"))
     batch1, _ = customer_batches(spark, data_dir)
-    spark.sql("DROP TABLE IF EXISTS gold.dimcustomers")
     name = load_customer_dimension(spark, wh, batch1, instant(FIRST_LOAD_TIME))
     return spark.read.table(name)
 
 
 def dim_customers_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load, then the second batch upserted: keys are never reassigned."""
-    from strata.plans.gold import load_customer_dimension
-    from strata.queries.common import FIRST_LOAD_TIME
-
     wh = Warehouse(new_run_root(spark, "dimcustomers"))
     batch1, batch2 = customer_batches(spark, data_dir)
-    spark.sql("DROP TABLE IF EXISTS gold.dimcustomers")
     load_customer_dimension(spark, wh, batch1, instant(FIRST_LOAD_TIME))
     name = load_customer_dimension(spark, wh, batch2, instant(SECOND_LOAD_TIME))
     return spark.read.table(name)
@@ -149,11 +126,8 @@ def dim_customers_incremental_load(spark: SparkSession, data_dir: str) -> DataFr
 
 def dim_customers_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dimension from all silver customers, reassigning keys from 1."""
-    from strata.plans.gold import load_customer_dimension
-
     wh = Warehouse(new_run_root(spark, "dimcustomers"))
     batch1, _ = customer_batches(spark, data_dir)
-    spark.sql("DROP TABLE IF EXISTS gold.dimcustomers")
     load_customer_dimension(spark, wh, batch1, instant(SECOND_LOAD_TIME))
     name = load_customer_dimension(
         spark, wh, silver_customers(spark, data_dir), instant(SECOND_LOAD_TIME), full_refresh=True
@@ -204,13 +178,6 @@ def upsert_customers_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.table("silver.customers_latest")
 
 
-CUSTOMER_VERSION_ORDER = ["landed_at", "source_file", "email", "city", "state", "full_name"]
-
-
-def customer_history(silver: DataFrame) -> DataFrame:
-    return scd2_history(silver, [CUSTOMER_KEY], "updated_at", CUSTOMER_ATTRIBUTES, CUSTOMER_VERSION_ORDER)
-
-
 def dim_customers_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full customer history as a type 2 dimension, written as gold.dimcustomers_history."""
     wh = Warehouse(new_run_root(spark, "dimcustomers_history"))

@@ -2,36 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_month_text
 from strata.operators.cleaning import region_state_map
+from strata.operators.joins import null_safe_condition
 from strata.operators.ranking import top_n_per_group
 from strata.operators.scd import current_versions
-from strata.plans.gold import fact_rows, load_fact, resolve_fact_keys
+from strata.operators.versions import join_valid_version
+from strata.plans.gold import (
+    CUSTOMER_SK,
+    FACT_GRAIN,
+    PRODUCT_SK,
+    customer_history,
+    fact_grains,
+    fact_rows,
+    fact_table,
+    fill_fact_keys,
+    load_fact,
+    product_history,
+    resolve_fact_keys,
+    validated_products,
+)
 from strata.queries.common import (
     FACT_FIRST_LOAD_CUTOFF,
+    FIRST_LOAD_TIME,
+    initial_customer_dimension,
     instant,
     loaded_customer_dimension,
     product_dimension,
+    silver_customers,
     silver_orders,
+    silver_products,
     silver_regions,
 )
-from strata.session import new_run_root
+from strata.session import new_run_root, stored
 from strata.sources.tables import Warehouse
 
 
-def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order fact contents: one row per grain with dimension keys."""
-    return fact_rows(
-        silver_orders(spark, data_dir),
-        loaded_customer_dimension(spark, data_dir),
-        product_dimension(spark, data_dir),
-    )
+def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the order fact, without dimension keys."""
+    return fact_grains(silver_orders(spark, data_dir))
 
 
 def fact_orders_resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with its dimension keys."""
     return resolve_fact_keys(
         silver_orders(spark, data_dir),
         loaded_customer_dimension(spark, data_dir),
@@ -39,81 +55,74 @@ def fact_orders_resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    customers = stored(loaded_customer_dimension(spark, data_dir), "dimcustomers")
+    return customers, stored(product_dimension(spark, data_dir), "dimproducts")
+
+
 def fact_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create gold.factorders from all silver orders."""
     wh = Warehouse(new_run_root(spark, "factorders"))
-    dim_c = loaded_customer_dimension(spark, data_dir).checkpoint()
-    dim_p = product_dimension(spark, data_dir).checkpoint()
-    spark.sql("DROP TABLE IF EXISTS gold.factorders")
-    name = load_fact(spark, wh, silver_orders(spark, data_dir), dim_c, dim_p)
-    return spark.read.table(name)
+    return load_fact(spark, wh, silver_orders(spark, data_dir), *_dimensions(spark, data_dir))
 
 
 def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the orders landed before 2024, then upsert the rest into the existing fact."""
     wh = Warehouse(new_run_root(spark, "factorders"))
-    dim_c = loaded_customer_dimension(spark, data_dir).checkpoint()
-    dim_p = product_dimension(spark, data_dir).checkpoint()
-    orders = silver_orders(spark, data_dir)
+    dimensions, orders = _dimensions(spark, data_dir), silver_orders(spark, data_dir)
     early = F.col("landed_at") < instant(FACT_FIRST_LOAD_CUTOFF)
-    spark.sql("DROP TABLE IF EXISTS gold.factorders")
-    load_fact(spark, wh, orders.filter(early), dim_c, dim_p)
-    name = load_fact(spark, wh, orders.filter(~early), dim_c, dim_p)
-    return spark.read.table(name)
+    load_fact(spark, wh, orders.filter(early), *dimensions)
+    return load_fact(spark, wh, orders.filter(~early), *dimensions)
+
+
+def fact_orders_fill_late_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all orders against the early dimensions, then fill in keys that arrive later.
+
+    ``filled_late`` marks the rows that got a key in the second step.
+    """
+    wh = Warehouse(new_run_root(spark, "factorders"))
+    early = F.col("landed_at") < instant(FIRST_LOAD_TIME)
+    products = stored(product_history(validated_products(silver_products(spark, data_dir).filter(early))), "dimproducts")
+    fact = load_fact(spark, wh, silver_orders(spark, data_dir), stored(initial_customer_dimension(spark, data_dir), "dimcustomers"), products)
+    before = stored(fact.select(*FACT_GRAIN, F.col(CUSTOMER_SK).alias("_customer"), F.col(PRODUCT_SK).alias("_product")), "early-keys")
+    fill_fact_keys(spark, wh, *_dimensions(spark, data_dir))
+    fact = fact_table(spark, wh)
+    filled = (F.col("_customer").isNull() & F.col(CUSTOMER_SK).isNotNull()) | (F.col("_product").isNull() & F.col(PRODUCT_SK).isNotNull())
+    joined = fact.join(before, null_safe_condition(fact, before, FACT_GRAIN))
+    return joined.select(*[fact[c] for c in fact.columns], filled.alias("filled_late"))
 
 
 def fact_orders_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = fact(spark, data_dir).filter(F.col("DimCustomerKey").isNull() | F.col("DimProductKey").isNull())
+    """Fact rows whose customer or product is unknown to its dimension."""
+    rows = fact_rows(silver_orders(spark, data_dir), loaded_customer_dimension(spark, data_dir), product_dimension(spark, data_dir))
     missing = (
-        F.when(F.col("DimProductKey").isNotNull(), "customer")
-        .when(F.col("DimCustomerKey").isNotNull(), "product")
+        F.when(F.col(PRODUCT_SK).isNotNull(), "customer")
+        .when(F.col(CUSTOMER_SK).isNotNull(), "product")
         .otherwise("both")
     )
-    return rows.select("order_id", "customer_id", "product_id", missing.alias("missing"))
+    unmatched = rows.filter(F.col(CUSTOMER_SK).isNull() | F.col(PRODUCT_SK).isNull())
+    return unmatched.select(*FACT_GRAIN, missing.alias("missing"))
 
 
 def fact_orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fact row with the product version valid at its order time (an as-of lookup).
+    """Each fact row with the product version valid at its order time."""
+    rows = order_lines(spark, data_dir).select(*FACT_GRAIN, "order_date", "total_amount")
+    attributes = {"product_name": "product_name", "brand": "brand", "price": "price_at_order"}
+    return join_valid_version(rows, product_dimension(spark, data_dir), "product_id", "order_date", attributes)
 
-    Fact rows and version starts are interleaved in time order per product; each fact row
-    takes the last version that started at or before it, then checks that the version
-    had not ended.  No fact-row x version pairs are formed.
-    """
-    facts = fact(spark, data_dir).select("order_id", "customer_id", "product_id", "order_date", "total_amount")
-    versions = product_dimension(spark, data_dir)
-    events = facts.select(
-        "order_id", "customer_id", "product_id", "order_date", "total_amount",
-        F.col("order_date").alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast(
-            "struct<valid_from:timestamp,valid_to:timestamp,product_name:string,brand:string,price:double>"
-        ).alias("_v"),
-    ).unionByName(
-        versions.select(
-            F.lit(None).cast("string").alias("order_id"), F.lit(None).cast("string").alias("customer_id"),
-            "product_id", F.lit(None).cast("timestamp").alias("order_date"),
-            F.lit(None).cast("double").alias("total_amount"),
-            F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"),
-            F.struct("valid_from", "valid_to", "product_name", "brand", "price").alias("_v"),
-        )
-    )
-    w = Window.partitionBy("product_id").orderBy(F.col("_t").asc_nulls_first(), "_kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    carried = events.withColumn("_cur", F.last("_v", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
-    valid = (
-        F.col("order_date").isNotNull()
-        & F.col("_cur").isNotNull()
-        & (F.col("_cur.valid_to").isNull() | (F.col("order_date") < F.col("_cur.valid_to")))
-    )
-    return carried.select(
-        "order_id", "customer_id", "product_id", "order_date", "total_amount",
-        F.when(valid, F.col("_cur.product_name")).alias("product_name"),
-        F.when(valid, F.col("_cur.brand")).alias("brand"),
-        F.when(valid, F.col("_cur.price")).alias("price_at_order"),
-    )
+
+def star_revenue_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by year, customer state and product category as they were at order time."""
+    rows = order_lines(spark, data_dir).filter(F.col("order_date").isNotNull())
+    rows = rows.select("year", "customer_id", "product_id", "order_date", "total_amount")
+    placed = join_valid_version(rows, customer_history(silver_customers(spark, data_dir)), "customer_id", "order_date", {"state": "state"})
+    placed = join_valid_version(placed, product_dimension(spark, data_dir), "product_id", "order_date", {"category": "category"})
+    return placed.groupBy("year", "state", "category").agg(F.count("*").alias("order_lines"), F.sum("total_amount").alias("revenue"))
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = fact(spark, data_dir).filter(F.col("customer_id").isNotNull())
+    """Orders, lines, revenue and first and last order of every customer."""
+    rows = order_lines(spark, data_dir).filter(F.col("customer_id").isNotNull())
     return rows.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("order_lines"),
@@ -126,27 +135,45 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_revenue_by_year_domain_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by order year, customer email domain and current product brand.
 
-    The fact is aggregated to (year, customer key, product key) before the dimension joins,
-    so the joins see one row per combination instead of one per order line.
+    The fact is aggregated to (year, customer, product) before the dimension joins, so the
+    joins see one row per combination instead of one per order line.
     """
     partial = (
-        fact(spark, data_dir)
+        order_lines(spark, data_dir)
         .filter(F.col("year").isNotNull())
-        .groupBy("year", "DimCustomerKey", "DimProductKey")
+        .groupBy("year", "customer_id", "product_id")
         .agg(F.count(F.lit(1)).alias("_lines"), F.sum("total_amount").alias("_revenue"))
     )
-    customers = loaded_customer_dimension(spark, data_dir).select("DimCustomerKey", "domains")
-    products = current_versions(product_dimension(spark, data_dir)).select(
-        F.col("product_id").alias("DimProductKey"), "brand"
-    )
-    joined = partial.join(customers, "DimCustomerKey", "inner").join(products, "DimProductKey", "inner")
+    customers = loaded_customer_dimension(spark, data_dir).select("customer_id", "domains")
+    products = current_versions(product_dimension(spark, data_dir)).select("product_id", "brand")
+    joined = partial.join(customers, "customer_id").join(products, "product_id")
     return joined.groupBy("year", "domains", "brand").agg(
         F.sum("_lines").cast("bigint").alias("order_lines"), F.sum("_revenue").alias("revenue")
     )
 
 
+def star_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by year, customer state and product category, with every subtotal and the total.
+
+    Lines are summed per order before the cube repeats them for its eight levels.
+    """
+    customers = loaded_customer_dimension(spark, data_dir).select("customer_id", "state")
+    products = current_versions(product_dimension(spark, data_dir)).select("product_id", "category")
+    lines = order_lines(spark, data_dir).join(customers, "customer_id", "left").join(products, "product_id", "left")
+    by_order = lines.groupBy("year", "state", "category", "order_id", "customer_id").agg(F.count("*").alias("lines"), F.sum("total_amount").alias("amount"))
+    totalled = {"all_years": "year", "all_states": "state", "all_categories": "category"}
+    cube = by_order.cube("year", "state", "category").agg(
+        *[(F.grouping(c) == 1).alias(name) for name, c in totalled.items()],
+        F.sum("lines").alias("order_lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("amount").alias("revenue"),
+    )
+    return cube.select(*totalled, "year", "state", "category", "order_lines", "orders", "customers", "revenue")
+
+
 def revenue_by_channel_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = fact(spark, data_dir).filter(F.col("year").isNotNull())
+    rows = order_lines(spark, data_dir).filter(F.col("year").isNotNull())
     return rows.groupBy("year", "channel").agg(
         F.count(F.lit(1)).alias("order_lines"), F.sum("total_amount").alias("revenue")
     )
@@ -155,14 +182,14 @@ def revenue_by_channel_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per sales region and year; a state listed by two regions counts in both."""
     partial = (
-        fact(spark, data_dir)
+        order_lines(spark, data_dir)
         .filter(F.col("year").isNotNull())
-        .groupBy("DimCustomerKey", "year")
+        .groupBy("customer_id", "year")
         .agg(F.count(F.lit(1)).alias("_lines"), F.sum("total_amount").alias("_revenue"))
     )
-    states = loaded_customer_dimension(spark, data_dir).select("DimCustomerKey", "state")
+    states = loaded_customer_dimension(spark, data_dir).select("customer_id", "state")
     regions = region_state_map(silver_regions(spark, data_dir))
-    with_state = partial.join(states, "DimCustomerKey", "left")
+    with_state = partial.join(states, "customer_id", "left")
     placed = with_state.join(regions, "state", "left")
     return placed.groupBy("region_id", "region", "year").agg(
         F.sum("_lines").cast("bigint").alias("order_lines"), F.sum("_revenue").alias("revenue")
@@ -171,7 +198,7 @@ def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = (
-        fact(spark, data_dir)
+        order_lines(spark, data_dir)
         .filter(F.col("year").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("year", "customer_id")
         .agg(F.sum("total_amount").alias("revenue"), F.count_distinct("order_id").alias("orders"))
@@ -184,7 +211,7 @@ def top_customers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = (
-        fact(spark, data_dir)
+        order_lines(spark, data_dir)
         .filter(F.col("year").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("year", "product_id")
         .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("order_lines"))
@@ -196,7 +223,7 @@ def top_products_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = fact(spark, data_dir).filter(F.col("order_date").isNotNull())
+    rows = order_lines(spark, data_dir).filter(F.col("order_date").isNotNull())
     return rows.groupBy(utc_month_text("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.count_distinct("order_id").alias("orders"),

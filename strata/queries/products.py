@@ -13,7 +13,16 @@ from strata.operators.cleaning import drop_missing, fill_defaults
 from strata.operators.quality import PRODUCT_RULES, expectation_report, quarantine
 from strata.operators.ranking import with_neighbour
 from strata.operators.scd import current_versions, versions_as_of
-from strata.plans.gold import PRODUCT_KEY, PRODUCT_RECORD_ORDER, PRODUCT_TRACKED
+from strata.plans.gold import (
+    DIM_PRODUCTS,
+    PRODUCT_KEY,
+    PRODUCT_RECORD_ORDER,
+    PRODUCT_TRACKED,
+    declare_product_dimension,
+    product_history,
+    validated_products,
+)
+from strata.plans.history import history_table, rebuild_history
 from strata.queries.common import instant, product_dimension, silver_products
 from strata.session import new_run_root
 from strata.sources.tables import Warehouse, publish
@@ -80,8 +89,10 @@ def products_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_products_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 product history, written and registered as gold.dimproducts."""
     wh = Warehouse(new_run_root(spark, "dimproducts"))
-    publish(spark, product_dimension(spark, data_dir), "gold.dimproducts", wh.table_dir("gold", "dimproducts"))
-    return spark.read.table("gold.dimproducts")
+    stage = validated_products(silver_products(spark, data_dir))
+    declare_product_dimension(spark, wh, stage.schema)
+    rebuild_history(spark, wh, DIM_PRODUCTS, stage, stage, PRODUCT_KEY, product_history)
+    return history_table(spark, wh, DIM_PRODUCTS)
 
 
 def dim_products_current(spark: SparkSession, data_dir: str) -> DataFrame:

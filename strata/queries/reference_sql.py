@@ -210,3 +210,190 @@ SELECT product_id, product_name, coalesce(brand, 'Unknown') AS brand, coalesce(c
        price, updated_at, landed_at, source_file, discounted_price
 FROM ({SILVER_PRODUCTS}) WHERE product_id IS NOT NULL AND product_name IS NOT NULL
 """
+
+_CUSTOMER_CHANGES = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY
+      landed_at DESC NULLS LAST, source_file DESC NULLS LAST, email DESC NULLS LAST, city DESC NULLS LAST,
+      state DESC NULLS LAST, full_name DESC NULLS LAST) AS rn
+  FROM ({SILVER_CUSTOMERS}) WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL)
+WHERE rn = 1
+"""
+
+DIM_CUSTOMERS_SCD2 = f"""
+WITH c AS (
+  SELECT *, struct_pack(email, city, state, domains, full_name) AS now,
+            lag(struct_pack(email, city, state, domains, full_name)) OVER w AS prev, row_number() OVER w AS pos
+  FROM ({_CUSTOMER_CHANGES}) WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)),
+v AS (SELECT * FROM c WHERE pos = 1 OR now IS DISTINCT FROM prev)
+SELECT customer_id, email, city, state, domains, full_name, updated_at AS valid_from,
+       lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)
+"""
+
+FACT_ORDERS_RESOLVE_KEYS = f"""
+SELECT s.*, dc.DimCustomerKey, dp.product_id AS DimProductKey
+FROM ({SILVER_ORDERS_WITH_YEAR}) s
+LEFT JOIN ({DIM_CUSTOMERS_INCREMENTAL_LOAD}) dc ON s.customer_id = dc.customer_id
+LEFT JOIN (SELECT DISTINCT product_id FROM ({DIM_PRODUCTS_SCD2})) dp ON s.product_id = dp.product_id
+"""
+
+FACT_ORDERS_UNMATCHED = f"""
+SELECT order_id, customer_id, product_id,
+       CASE WHEN DimProductKey IS NOT NULL THEN 'customer' WHEN DimCustomerKey IS NOT NULL THEN 'product'
+            ELSE 'both' END AS missing
+FROM ({FACT_ORDERS_LOAD}) WHERE DimCustomerKey IS NULL OR DimProductKey IS NULL
+"""
+
+# A key is filled late if its dimension record landed after the first load.
+FACT_ORDERS_FILL_LATE_KEYS = f"""
+SELECT f.*,
+       (DimCustomerKey IS NOT NULL AND customer_id NOT IN (
+          SELECT customer_id FROM raw_customers WHERE landed_at < TIMESTAMPTZ '2023-01-01 00:00:00+00'))
+    OR (DimProductKey IS NOT NULL AND product_id NOT IN (
+          SELECT product_id FROM ({_VALID_PRODUCT_CHANGES.replace("updated_at IS NOT NULL)", "updated_at IS NOT NULL AND landed_at < TIMESTAMPTZ '2023-01-01 00:00:00+00')")}))) AS filled_late
+FROM ({FACT_ORDERS_LOAD}) f
+"""
+
+FACT_ORDERS_POINT_IN_TIME = f"""
+SELECT f.order_id, f.customer_id, f.product_id, f.order_date, f.total_amount,
+       p.product_name, p.brand, p.price AS price_at_order
+FROM ({FACT_ORDERS_LOAD}) f
+LEFT JOIN ({DIM_PRODUCTS_SCD2}) p ON f.product_id = p.product_id
+ AND epoch_us(p.valid_from) <= epoch_us(f.order_date)
+ AND (p.valid_to IS NULL OR epoch_us(f.order_date) < epoch_us(p.valid_to))
+"""
+
+STAR_REVENUE_AT_ORDER_TIME = f"""
+SELECT f.year, c.state, p.category, count(*) AS order_lines, sum(f.total_amount) AS revenue
+FROM ({FACT_ORDERS_LOAD}) f
+LEFT JOIN ({DIM_PRODUCTS_SCD2}) p ON f.product_id = p.product_id
+ AND epoch_us(p.valid_from) <= epoch_us(f.order_date)
+ AND (p.valid_to IS NULL OR epoch_us(f.order_date) < epoch_us(p.valid_to))
+LEFT JOIN ({DIM_CUSTOMERS_SCD2}) c ON f.customer_id = c.customer_id
+ AND epoch_us(c.valid_from) <= epoch_us(f.order_date)
+ AND (c.valid_to IS NULL OR epoch_us(f.order_date) < epoch_us(c.valid_to))
+WHERE f.order_date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+_STAR = f"""
+SELECT f.*, c.state, c.domains, p.category, p.brand
+FROM ({FACT_ORDERS_LOAD}) f
+LEFT JOIN ({DIM_CUSTOMERS_INCREMENTAL_LOAD}) c ON f.customer_id = c.customer_id
+LEFT JOIN (SELECT * FROM ({DIM_PRODUCTS_SCD2}) WHERE is_current) p ON f.product_id = p.product_id
+"""
+
+STAR_REVENUE_CUBE = f"""
+SELECT grouping(year) = 1 AS all_years, grouping(state) = 1 AS all_states, grouping(category) = 1 AS all_categories,
+       year, state, category, count(*) AS order_lines, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_id) AS customers, sum(total_amount) AS revenue
+FROM ({_STAR}) GROUP BY CUBE (year, state, category)
+"""
+
+STAR_REVENUE_BY_YEAR_DOMAIN_BRAND = f"""
+SELECT year, domains, brand, count(*) AS order_lines, sum(total_amount) AS revenue
+FROM ({_STAR}) WHERE year IS NOT NULL AND DimCustomerKey IS NOT NULL AND DimProductKey IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+REVENUE_BY_REGION = f"""
+SELECT r.region_id, r.region, s.year, count(*) AS order_lines, sum(s.total_amount) AS revenue
+FROM ({_STAR}) s LEFT JOIN ({REGION_STATE_MAP}) r ON s.state = r.state
+WHERE s.year IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_ORDER_SUMMARY = f"""
+SELECT customer_id, count(DISTINCT order_id) AS orders, count(*) AS order_lines, sum(total_amount) AS revenue,
+       min(order_date) AS first_order, max(order_date) AS last_order
+FROM ({FACT_ORDERS_LOAD}) WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+# Sums are rounded before ranking, as their last digits depend on the order of addition.
+TOP_CUSTOMERS_PER_YEAR = f"""
+WITH t AS (SELECT year, customer_id, sum(total_amount) AS revenue, count(DISTINCT order_id) AS orders
+           FROM ({FACT_ORDERS_LOAD}) WHERE year IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1, 2)
+SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY round(revenue, 4) DESC NULLS LAST, customer_id) AS INTEGER) AS rank,
+       customer_id, revenue, orders
+FROM t QUALIFY rank <= 10
+"""
+
+TOP_PRODUCTS_PER_YEAR = f"""
+WITH t AS (SELECT year, product_id, sum(total_amount) AS revenue, count(*) AS order_lines
+           FROM ({FACT_ORDERS_LOAD}) WHERE year IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2)
+SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY round(revenue, 4) DESC NULLS LAST, product_id) AS INTEGER) AS rank,
+       product_id, revenue, order_lines
+FROM t QUALIFY rank <= 10
+"""
+
+CUSTOMER_RETENTION_COHORTS = f"""
+WITH a AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS m
+           FROM ({SILVER_ORDERS}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS c FROM a GROUP BY 1),
+s AS (SELECT c, count(*) AS size FROM f GROUP BY 1)
+SELECT strftime(f.c, '%Y-%m') AS cohort, CAST(date_diff('month', f.c, a.m) AS INTEGER) AS months_since,
+       count(*) AS customers, s.size AS cohort_size, count(*) / s.size AS retention
+FROM a JOIN f USING (customer_id) JOIN s ON f.c = s.c GROUP BY 1, 2, 4
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM raw_orders WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders,
+       CAST(orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (na.n * nb.n) AS lift
+FROM p JOIN n na ON product_a = na.product_id JOIN n nb ON product_b = nb.product_id
+"""
+
+PRODUCT_PRICE_CHANGES = f"""
+SELECT product_id, valid_from, old_price, price AS new_price
+FROM (SELECT *, lag(price) OVER w AS old_price, row_number() OVER w AS n
+      FROM ({DIM_PRODUCTS_SCD2}) WINDOW w AS (PARTITION BY product_id ORDER BY valid_from))
+WHERE n > 1 AND price IS DISTINCT FROM old_price
+"""
+
+DIM_PRODUCTS_CURRENT = f"""
+SELECT product_id, product_name, brand, category, price, discounted_price, valid_from
+FROM ({DIM_PRODUCTS_SCD2}) WHERE is_current
+"""
+
+DIM_PRODUCTS_AS_OF = f"""
+SELECT * FROM ({DIM_PRODUCTS_SCD2})
+WHERE valid_from <= TIMESTAMPTZ '2023-01-01 00:00:00+00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2023-01-01 00:00:00+00')
+"""
+
+CUSTOMERS_IN_DOMAIN = f"SELECT * FROM ({SILVER_CUSTOMERS}) WHERE domains = 'gmail.com'"
+
+CUSTOMERS_NEW_IN_BATCH = f"""
+SELECT customer_id, email, city, state, domains, full_name FROM ({_BATCH2})
+WHERE customer_id NOT IN (SELECT customer_id FROM ({_BATCH1}))
+"""
+
+CUSTOMERS_KNOWN_IN_BATCH = f"""
+SELECT b.customer_id, b.email, b.city, b.state, b.domains, b.full_name, d.DimCustomerKey
+FROM ({_BATCH2}) b JOIN ({DIM_CUSTOMERS_INITIAL_LOAD}) d USING (customer_id)
+"""
+
+MAX_CUSTOMER_KEY = f"SELECT coalesce(max(DimCustomerKey), 0) AS max_key FROM ({DIM_CUSTOMERS_INITIAL_LOAD})"
+
+UPSERT_CUSTOMERS_BY_KEY = f"""
+SELECT * FROM ({_BATCH2})
+UNION ALL
+SELECT * FROM ({_BATCH1}) WHERE customer_id NOT IN (SELECT customer_id FROM ({_BATCH2}))
+"""
+
+DIM_CUSTOMERS_FULL_REFRESH = f"""
+SELECT customer_id, email, city, state, domains, full_name,
+       CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS DimCustomerKey,
+       TIMESTAMP '2025-01-01 00:00:00' AS update_date
+FROM ({CUSTOMER_LATEST_RECORD})
+"""
+
+PRODUCT_LATEST_RECORD = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY
+      updated_at DESC NULLS LAST, landed_at DESC NULLS LAST, source_file DESC NULLS LAST,
+      product_name DESC NULLS LAST, brand DESC NULLS LAST, category DESC NULLS LAST, price DESC NULLS LAST) AS rn
+  FROM ({SILVER_PRODUCTS}) WHERE product_id IS NOT NULL)
+WHERE rn = 1
+"""

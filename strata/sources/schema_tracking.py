@@ -1,14 +1,15 @@
 """Tracked source schemas: inferred once, saved between runs, extended when columns appear.
 
 The schema of a dataset is kept as versioned JSON text under the dataset's schema folder.
-Later runs read it instead of re-inferring, which a file stream needs (it requires an
-explicit schema).  New source columns are added at their source position; existing columns
-keep their type, so earlier bronze files (read by column name) never need rewriting.
+Ingestion compares it with the new files of each batch only; files that have landed are never
+inspected again.  New source columns are added at their source position; existing columns keep
+their type, so earlier bronze files (read by column name) never need rewriting.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -35,37 +36,17 @@ def save_schema(spark: SparkSession, schema_dir: str, schema: StructType) -> Non
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.text(path)
 
 
-def _landed_files(spark: SparkSession, source: str) -> list[tuple[int, str]]:
-    """(modification time, path) of every landed file matching ``source`` (metadata only)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(source)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(jpath) or []
-    return sorted((s.getModificationTime(), str(s.getPath())) for s in found if s.isFile())
+def source_order(newest: StructType, seen: Sequence[StructType]) -> StructType:
+    """All columns of the schemas ``seen``, in the column order of the newest file.
 
-
-def infer_schema(spark: SparkSession, source: str, fmt: str = "parquet") -> StructType:
-    """Schema of the landed files, in the column order of the newest file.
-
-    Column types come from a distributed footer merge.  When files disagree on a column's
-    type, the oldest file that has the column decides it; the others are rescued at
-    ingestion.
+    If the schemas disagree on a column's type, the first one that has the column decides.
     """
-    files = _landed_files(spark, source)
-    try:
-        merged = spark.read.format(fmt).option("mergeSchema", "true").load(source).schema
-    except Exception:  # conflicting column types: fold the file schemas, oldest first
-        merged = None
-        for _, path in files:
-            merged = extend_schema(merged, spark.read.format(fmt).load(path).schema)
-        if merged is None:
-            raise
-    if not files:
-        return merged
-    newest = spark.read.format(fmt).load(files[-1][1]).schema
+    merged = None
+    for schema in seen:
+        merged = extend_schema(merged, schema)
     types = {f.name: f.dataType for f in merged.fields}
-    ordered = [StructField(f.name, types[f.name], True) for f in newest.fields if f.name in types]
-    return extend_schema(StructType(ordered), merged)
+    ordered = StructType([StructField(f.name, types[f.name], True) for f in newest.fields])
+    return extend_schema(ordered, merged)
 
 
 def extend_schema(tracked: StructType | None, seen: StructType) -> StructType:
@@ -90,15 +71,11 @@ def extend_schema(tracked: StructType | None, seen: StructType) -> StructType:
     return StructType(fields)
 
 
-def track_schema(
-    spark: SparkSession, source: str, schema_dir: str, fmt: str = "parquet",
-    seen: StructType | None = None,
-) -> StructType:
-    """Load the tracked schema, extend it with what the landed files hold, save if changed."""
+def track_schema(spark: SparkSession, schema_dir: str, seen: StructType) -> StructType:
+    """Load the tracked schema, extend it with the schema ``seen``, save it if it changed."""
     tracked = load_schema(spark, schema_dir)
-    seen = seen if seen is not None else infer_schema(spark, source, fmt)
     extended = extend_schema(tracked, seen)
-    if tracked is None or extended != tracked:
+    if extended != tracked:
         save_schema(spark, schema_dir, extended)
     return extended
 

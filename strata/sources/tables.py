@@ -6,9 +6,9 @@ therefore written to a new version folder ``<root>/v<NNNNNNNN>`` and the catalog
 repointed to it only after the write has committed (``_SUCCESS`` exists).  A new session
 re-attaches the highest committed version.  This assumes one writer per table.
 
-Append-only tables written by a stream (bronze, silver, the product stage) live in one
-folder whose ``_spark_metadata`` log lists the committed files; readers, by name or by
-path, never see files of an uncommitted micro-batch.
+Append-only tables (bronze, silver, the product stage) live in one folder each.  Silver and
+the stage are written by a stream sink, whose log hides files of an uncommitted micro-batch;
+bronze adds each micro-batch as a whole folder.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from strata.session import file_system
 
 LAYERS = ("bronze", "silver", "gold")
 _VERSION = re.compile(r"^v(\d{8})$")
@@ -44,19 +47,25 @@ def ensure_databases(spark: SparkSession, layers=LAYERS) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, folder = file_system(spark, path)
+    fs.mkdirs(folder)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; fail if that did not happen."""
+    fs, path = file_system(spark, source)
+    if not fs.rename(path, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
@@ -82,22 +91,21 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
 
 
-def register_stream_table(
-    spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema=None
-) -> None:
-    """Name an append-only folder written by a stream, re-reading its current schema.
+def register_stream_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Name an append-only folder, whose batches may lie in folders of their own.
 
-    Reads of such a table, by name or by path, go through the sink's commit log, so files
-    of an uncommitted micro-batch stay hidden.  Dropping the external entry keeps the files.
+    The entry is created again only if the schema has changed; the files are untouched.
     """
     db = name.split(".")[0] if "." in name else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if schema is None:
-        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
-    else:
-        spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
+    if table_exists(spark, name):
+        same_place = _plain(table_location(spark, name) or "") == _plain(path)
+        if same_place and spark.read.table(name).schema == schema:
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema, recursiveFileLookup="true")
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
@@ -105,22 +113,6 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.read.table(name)
-
-
-def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
-
-
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
-def overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for name in list_subdirs(spark, root):
@@ -186,7 +178,3 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """Tables of a database as (namespace, table_name); temporary views are left out."""
     rows = spark.sql(f"SHOW TABLES IN {database}").filter(~F.col("isTemporary"))
     return rows.select(F.col("namespace"), F.lower(F.col("tableName")).alias("table_name"))
-
-
-def empty_table(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)

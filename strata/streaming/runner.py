@@ -23,9 +23,3 @@ def await_all(queries: list[StreamingQuery]) -> None:
             errors.append(exc)
     if errors:
         raise errors[0]
-
-
-def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    q = start_available(writer, checkpoint)
-    await_all([q])
-    return q

@@ -25,6 +25,32 @@ CASES = [
     ("fact_orders_load", facts.fact_orders_load, ref.FACT_ORDERS_LOAD),
     ("monthly_revenue", facts.monthly_revenue, ref.MONTHLY_REVENUE),
     ("revenue_by_channel_year", facts.revenue_by_channel_year, ref.REVENUE_BY_CHANNEL_YEAR),
+    ("fact_orders_upsert", facts.fact_orders_upsert, ref.FACT_ORDERS_LOAD),
+    ("fact_orders_resolve_keys", facts.fact_orders_resolve_keys, ref.FACT_ORDERS_RESOLVE_KEYS),
+    ("fact_orders_fill_late_keys", facts.fact_orders_fill_late_keys, ref.FACT_ORDERS_FILL_LATE_KEYS),
+    ("fact_orders_unmatched", facts.fact_orders_unmatched, ref.FACT_ORDERS_UNMATCHED),
+    ("fact_orders_point_in_time", facts.fact_orders_point_in_time, ref.FACT_ORDERS_POINT_IN_TIME),
+    ("star_revenue_at_order_time", facts.star_revenue_at_order_time, ref.STAR_REVENUE_AT_ORDER_TIME),
+    ("star_revenue_cube", facts.star_revenue_cube, ref.STAR_REVENUE_CUBE),
+    ("star_revenue_by_year_domain_brand", facts.star_revenue_by_year_domain_brand, ref.STAR_REVENUE_BY_YEAR_DOMAIN_BRAND),
+    ("revenue_by_region", facts.revenue_by_region, ref.REVENUE_BY_REGION),
+    ("customer_order_summary", facts.customer_order_summary, ref.CUSTOMER_ORDER_SUMMARY),
+    ("top_customers_per_year", facts.top_customers_per_year, ref.TOP_CUSTOMERS_PER_YEAR),
+    ("top_products_per_year", facts.top_products_per_year, ref.TOP_PRODUCTS_PER_YEAR),
+    ("customer_retention_cohorts", orders.customer_retention_cohorts, ref.CUSTOMER_RETENTION_COHORTS),
+    ("products_bought_together", orders.products_bought_together, ref.PRODUCTS_BOUGHT_TOGETHER),
+    ("dim_customers_scd2", customers.dim_customers_scd2, ref.DIM_CUSTOMERS_SCD2),
+    ("dim_customers_full_refresh", customers.dim_customers_full_refresh, ref.DIM_CUSTOMERS_FULL_REFRESH),
+    ("dim_customers_by_key", customers.dim_customers_by_key, ref.DIM_CUSTOMERS_INCREMENTAL_LOAD),
+    ("customers_in_domain", customers.customers_in_domain, ref.CUSTOMERS_IN_DOMAIN),
+    ("customers_new_in_batch", customers.customers_new_in_batch, ref.CUSTOMERS_NEW_IN_BATCH),
+    ("customers_known_in_batch", customers.customers_known_in_batch, ref.CUSTOMERS_KNOWN_IN_BATCH),
+    ("max_customer_key", customers.max_customer_key, ref.MAX_CUSTOMER_KEY),
+    ("upsert_customers_by_key", customers.upsert_customers_by_key, ref.UPSERT_CUSTOMERS_BY_KEY),
+    ("product_latest_record", products.product_latest_record, ref.PRODUCT_LATEST_RECORD),
+    ("product_price_changes", products.product_price_changes, ref.PRODUCT_PRICE_CHANGES),
+    ("dim_products_current", products.dim_products_current, ref.DIM_PRODUCTS_CURRENT),
+    ("dim_products_as_of", products.dim_products_as_of, ref.DIM_PRODUCTS_AS_OF),
     ("region_state_map", facts.region_state_map_query, ref.REGION_STATE_MAP),
 ]
 
@@ -32,3 +58,9 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, sf001, name, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
+
+
+def test_reports_are_sorted(spark, sf001):
+    totals = [r.total_customers for r in customers.customers_by_domain(spark, sf001).collect()]
+    keys = [r.DimCustomerKey for r in customers.dim_customers_by_key(spark, sf001).collect()]
+    assert totals == sorted(totals, reverse=True) and keys == sorted(keys)
