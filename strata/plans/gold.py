@@ -20,7 +20,7 @@ from strata.operators.scd import scd1_apply, scd2_history
 from strata.operators.upsert import upsert_rows
 from strata.plans.history import declare_history, history_table, rebuild_history
 from strata.session import stored
-from strata.sources.partitions import partitioned_table, replace_partitions
+from strata.sources.partitions import partitioned_table, replace_partitions, snapshot
 from strata.sources.tables import (
     Warehouse,
     owned_table_exists,
@@ -211,7 +211,7 @@ def resolve_fact_keys(orders: DataFrame, dim_customers: DataFrame, products: Dat
 
 def fact_grains(orders: DataFrame) -> DataFrame:
     """The surviving order row of each (order, customer, product)."""
-    return dedup_by_key(orders, FACT_GRAIN, FACT_SURVIVOR_ORDER)
+    return dedup_by_key(orders, FACT_GRAIN, [c for c in FACT_SURVIVOR_ORDER if c in orders.columns])
 
 
 def fact_rows(orders: DataFrame, dim_customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -221,8 +221,7 @@ def fact_rows(orders: DataFrame, dim_customers: DataFrame, products: DataFrame)
 
 def fact_table(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
     """The stored fact, without its partition column; None before the first load."""
-    table = partitioned_table(spark, FACT_ORDERS, wh.table_dir("gold", "factorders"), FACT_PARTITION)
-    return None if table is None else table.drop(FACT_PARTITION)
+    return snapshot(spark, FACT_ORDERS, wh.table_dir("gold", "factorders"), FACT_PARTITION)
 
 
 def _by_month(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.session import stored
-from strata.sources.partitions import partitioned_table, replace_partitions
+from strata.sources.partitions import partitioned_table, replace_partitions, snapshot
 from strata.sources.tables import Warehouse
 
 BUCKET = "key_bucket"
@@ -31,7 +31,7 @@ def _bucketed(rows: DataFrame, key: str) -> DataFrame:
 
 def history_table(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
     """The stored history, without its bucket column."""
-    return partitioned_table(spark, name, _root(wh, name), BUCKET).drop(BUCKET)
+    return snapshot(spark, name, _root(wh, name), BUCKET)
 
 
 def declare_history(spark: SparkSession, wh: Warehouse, name: str, schema: StructType) -> None:
