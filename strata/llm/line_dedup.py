@@ -76,7 +76,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     later = stored(repeated_windows(docs).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}), "later-windows")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
-    joined = texts.join(later, texts["doc_id"].eqNullSafe(later["_id"]) & (texts["hash"] == later["_hash"]), "left")
+    # The table of later windows grows with the corpus, so it is never broadcast.
+    joined = texts.join(later.hint("merge"), texts["doc_id"].eqNullSafe(later["_id"]) & (texts["hash"] == later["_hash"]), "left")
     repeats = F.col("lines").isNotNull()
     found = joined.select("doc_id", "text", repeats.alias("repeats"), cleaned(F.when(repeats, F.col("text")).cast("binary"), "lines").alias("found"))
     text = F.when(F.col("repeats"), F.col("found.text")).otherwise(F.col("text"))
