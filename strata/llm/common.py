@@ -8,18 +8,30 @@ UTF-8 bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import stored
 
-__all__ = ["read_table", "stored", "text_bytes", "utf8"]
+__all__ = ["read_table", "small_batches", "stored", "text_bytes", "utf8"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def small_batches(batches: Iterator[pd.DataFrame], column: str, size: int = 4_000_000) -> Iterator[pd.DataFrame]:
+    """Split batches so that each holds about ``size`` bytes of ``column``, or one longer value."""
+    for batch in batches:
+        ends = np.fromiter(map(len, batch[column]), np.int64, len(batch)).cumsum()
+        for _, part in batch.groupby(ends // size):
+            yield part
+
+
 def utf8(text: str | Column) -> Column:
     """The text as UTF-8 bytes; NULL is an empty text."""
     column = F.col(text) if isinstance(text, str) else text

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from strata.llm.common import read_table, stored, utf8
+from strata.llm.common import read_table, small_batches, stored, utf8
 from strata.llm.markov import Model, cut, expected_counts, forward
 
 STATES = 4
@@ -51,7 +51,7 @@ class Symbols(dict):
 
     def __missing__(self, word: bytes) -> int:
         symbol = shared_symbol(word)
-        if len(self) < 400_000:
+        if len(self) < 200_000:
             self[word] = symbol
         return symbol
 
@@ -150,9 +150,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = STATES, steps:
         def count(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             # Rows: one for each symbol, then the moves from each state, then the first states.
             sums = np.zeros((size + states + 1, states))
-            for batch in batches:
-                if batch.empty:
-                    continue
+            for batch in small_batches(batches, "codes"):
                 pieces = cut([np.frombuffer(codes, np.int32) for codes in batch["codes"]], size)
                 before, moves, emissions, _ = expected_counts(pieces, shared.value)
                 sums += np.vstack([emissions, moves, before])
@@ -185,9 +183,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, model = shared.value
         own_score = np.where(np.arange(len(vocabulary.counts)) < SHARED_SYMBOLS, 0.0, np.log10(vocabulary.counts + 1))
-        for batch in batches:
-            if batch.empty:
-                continue
+        for batch in small_batches(batches, "text"):
             texts = [encode(text, vocabulary.symbols) for text in batch["text"]]
             likelihood, _, _ = forward(cut([codes for _, codes in texts], len(vocabulary.counts)), model)
             rows = []
