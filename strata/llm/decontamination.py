@@ -151,11 +151,15 @@ def _search_with(shared):
 
 
 def question_and_answer(benchmark: DataFrame) -> DataFrame:
-    """Split each test item's text: its last sentence is the answer, the rest the question."""
-    text = F.rtrim(F.coalesce("text", F.lit("")))
-    answer = F.regexp_extract(text, r"(?s)[.!?]\s+([^.!?]*[.!?]*)$", 1)
-    question = F.substring(text, F.lit(1), F.length(text) - F.length(answer))
-    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
+    """Split test items that are one text: the last third of the words is the answer.
+
+    The last sentence would be a poor choice, as it is often a single word.
+    """
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+"), "")
+    question = F.ceil(F.size("words") * 2 / 3).cast("int")
+    parts = benchmark.select("item_id", words.alias("words")).withColumn("length", question)
+    answer = F.slice("words", F.col("length") + 1, F.size("words"))
+    return parts.select("item_id", F.array_join(F.slice("words", 1, "length"), " ").alias("question"), F.array_join(answer, " ").alias("answer"))
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

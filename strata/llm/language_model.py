@@ -167,7 +167,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = STATES, steps:
     return model
 
 
-SCORED = "doc_id long, held_out boolean, n_tokens long, known long, base double, model double, rare array<struct<word:binary,n:long>>"
+SCORED = "doc_id long, held_out boolean, n_tokens long, known long, base double, model double, rare string"
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Model) -> DataFrame:
@@ -189,16 +189,16 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
             rows = []
             for (words, codes), log_probability in zip(texts, likelihood / np.log(10)):
                 rare = codes < SHARED_SYMBOLS
-                counted = Counter([words[i] for i in np.flatnonzero(rare).tolist()])
+                rare_words = b" ".join([words[i] for i in np.flatnonzero(rare).tolist()]).decode("utf-8", "replace")
                 known = int((vocabulary.counts[codes[~rare]] > 0).sum())
                 base = own_score[codes].sum() - len(words) * total
-                rows.append((len(words), known, base, log_probability - vocabulary.spread[codes].sum(), [{"word": w, "n": n} for w, n in counted.items()]))
+                rows.append((len(words), known, base, log_probability - vocabulary.spread[codes].sum(), rare_words))
             found = pd.DataFrame(rows, columns=["n_tokens", "known", "base", "model", "rare"])
             yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), found], axis=1)
 
     scored = stored(docs.select("doc_id", "held_out", "text").mapInPandas(score, SCORED).withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = scored.select("row", F.inline("rare")).join(counts, "word")
-    sums = rare.groupBy("row").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("log_counts"))
+    words = scored.filter("rare <> ''").select("row", F.explode(F.split("rare", " ").cast("array<binary>")).alias("word"))
+    sums = words.join(counts, "word").groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
     joined, none = scored.drop("rare").join(sums, "row", "left"), F.lit(0.0)
     return joined.select(
         "doc_id",
