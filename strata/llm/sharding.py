@@ -23,6 +23,7 @@ from strata.operators.ranking import sorted_positions
 SHARDS = 8
 SPAN = (1 << 31) - 1
 DIGIT_BITS = 16
+SEED = 23
 
 
 def metadata_codes(docs: DataFrame, dimensions: Mapping[str, str]) -> Column:
@@ -95,10 +96,12 @@ def assign_shards(
     """Add the column ``shard``, from 0, to every row.
 
     Give the number of ``shards`` or the ``target_bytes`` that a shard should hold.  ``size``
-    must be positive.  Ties are broken by ``doc_id`` and the row's metadata, so rows that
-    repeat all of these stay in one shard.  A column named ``shard`` is replaced.
+    must be positive.  Ties are broken by ``doc_id`` and then by seeded random numbers, so a
+    row that is repeated many times is spread over shards too.  A column named ``shard`` is
+    replaced.
     """
-    tie = F.pmod(F.xxhash64("doc_id", size, *dimensions), F.lit(1 << 32))
+    by_id = F.pmod(F.xxhash64("doc_id", size, *dimensions), F.lit(1 << 20))
+    tie = F.shiftleft(by_id, 12).bitwiseOR(F.floor(F.rand(SEED) * (1 << 12)))
     routed = docs.select(
         F.struct(*[name for name in docs.columns if name != "shard"]).alias("row"),
         metadata_codes(docs, dimensions).alias("codes"),

@@ -26,6 +26,12 @@ def test_shards_have_equal_bytes_even_with_a_hot_source(spark):
     assert max(sizes_of(by_target.collect()).values()) < 11_000
 
 
+def test_a_row_repeated_many_times_is_spread(spark):
+    rows = [(1, "x" * 99, "en", "s", 99, None)] * 2000 + [(i, "y" * 99, "en", "t", 99, None) for i in range(2000)]
+    sizes = sizes_of(sh.shard_documents(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert max(sizes.values()) < 1.2 * min(sizes.values())
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None, None, "a"), (1, None, None, None, None, "a"), (None, "", "en", "s", 0, "b"), (3, "long " * 100_000, "en", "s", 500_000, "c")]
     docs = spark.createDataFrame(rows, SCHEMA)
