@@ -7,8 +7,8 @@ partition sends the whole table to one task.  Here a group is never a unit of wo
    bounds, so a hot group is spread over many tasks), numbers each row inside its sorted
    partition with ``monotonically_increasing_id`` and adds the row counts of the earlier
    partitions.  The offset table has one row per partition, a proven bound, so it is
-   broadcast.  The numbered rows are checkpointed to the shared checkpoint folder first, so
-   both passes see the same numbering even if an executor is lost.
+   broadcast.  The numbered rows are stored in the shared work folder first, so both passes
+   see the same numbering even if an executor is lost, and each reads only its columns.
 2. Group starts and tie starts are aggregates over those positions (partial aggregation
    before the shuffle), joined back on their keys; adaptive execution splits skewed keys.
 3. Neighbours (previous / next row of the same key) are a join on position +- 1, which is
@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir
+from strata.session import stored
 
 _MID = "_strata_mid"
 _PID = "_strata_pid"
@@ -36,9 +36,7 @@ def sorted_positions(df: DataFrame, order: Sequence[Column], name: str = "_pos")
 
     Rows equal under ``order`` get distinct, consecutive positions in arbitrary order.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn(_MID, F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = stored(df.orderBy(*order).withColumn(_MID, F.monotonically_increasing_id()), "positions")
     part = F.shiftright(F.col(_MID), 33)
     counts = tagged.groupBy(part.alias(_PID)).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

@@ -70,9 +70,3 @@ def _delete_intermediate() -> None:
             system.delete(folder, True)
         except (Py4JError, OSError):  # the JVM has gone
             return
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: point the context at the shared work root."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
