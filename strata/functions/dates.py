@@ -11,16 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted order-date text forms: date only (midnight), date and time separated by a space,
-# and ISO date and time separated by T with an optional trailing Z.
+# and ISO date and time separated by T with an optional trailing Z.  Month-first dates count
+# only where a caller asks for them.
 DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 DATE_SPACE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+DATE_MONTH_FIRST = r"^(\d{2})/(\d{2})/(\d{4})$"
 DATE_T_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?$"
 
 
-def _normalised_text(text: Column) -> Column:
+def _normalised_text(text: Column, month_first: bool) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` for an accepted form, NULL for anything else."""
     return (
-        F.when(text.rlike(DATE_ONLY), F.concat(text, F.lit(" 00:00:00")))
+        F.when(F.lit(month_first) & text.rlike(DATE_MONTH_FIRST), F.regexp_replace(text, DATE_MONTH_FIRST, "$3-$1-$2 00:00:00"))
+        .when(text.rlike(DATE_ONLY), F.concat(text, F.lit(" 00:00:00")))
         .when(text.rlike(DATE_SPACE_TIME), text)
         .when(
             text.rlike(DATE_T_TIME),
@@ -29,16 +32,16 @@ def _normalised_text(text: Column) -> Column:
     )
 
 
-def parse_utc_timestamp(text: Column | str, strict: bool = False) -> Column:
+def parse_utc_timestamp(text: Column | str, strict: bool = False, month_first: bool = False) -> Column:
     """Parse order-date text as a UTC instant.
 
     Unknown forms (month-first dates, empty text, ``N/A``) and impossible calendar dates
     give NULL; with ``strict=True`` non-NULL text that does not parse raises an error
-    instead.
+    instead.  With ``month_first=True`` text like ``12/31/2024`` is a date too.
     """
     text = F.col(text) if isinstance(text, str) else text
     parsed = F.try_to_timestamp(
-        F.concat(_normalised_text(text), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")
+        F.concat(_normalised_text(text, month_first), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")
     )
     if strict:
         return F.when(

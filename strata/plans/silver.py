@@ -28,9 +28,9 @@ SILVER_TABLES = {
 }
 
 
-def silver_orders_rows(bronze: DataFrame) -> DataFrame:
+def silver_orders_rows(bronze: DataFrame, month_first_dates: bool = False) -> DataFrame:
     """Order date parsed as a UTC instant (NULL when unparseable) and its UTC year added."""
-    parsed = parse_utc_timestamp("order_date")
+    parsed = parse_utc_timestamp("order_date", month_first=month_first_dates)
     return bronze.drop(RESCUE_COLUMN).withColumns(
         {"order_date": parsed, "year": utc_year(parsed).cast("int")}
     )
@@ -80,9 +80,9 @@ def start_silver_stream(
     return start_available(writer, wh.checkpoint(f"silver_{name}"))
 
 
-def silver_transform(spark: SparkSession, dataset: str) -> Callable[[DataFrame], DataFrame]:
+def silver_transform(spark: SparkSession, wh: Warehouse, dataset: str) -> Callable[[DataFrame], DataFrame]:
     if dataset == "orders":
-        return silver_orders_rows
+        return lambda df: silver_orders_rows(df, wh.month_first_dates)
     if dataset == "customers":
         return silver_customers_rows
     if dataset == "products":
@@ -94,7 +94,7 @@ def silver_transform(spark: SparkSession, dataset: str) -> Callable[[DataFrame],
 def silver_schema(spark: SparkSession, wh: Warehouse, dataset: str):
     """Schema of a silver table: the silver transform applied to the tracked bronze schema."""
     empty = spark.createDataFrame([], bronze_schema(spark, wh, dataset))
-    return silver_transform(spark, dataset)(empty).schema
+    return silver_transform(spark, wh, dataset)(empty).schema
 
 
 def register_silver(spark: SparkSession, wh: Warehouse, dataset: str) -> str:

@@ -44,7 +44,7 @@ def run_bronze(spark: SparkSession, wh: Warehouse, datasets: Sequence[Dataset])
 
 def run_silver(spark: SparkSession, wh: Warehouse, datasets: Sequence[str]) -> list[str]:
     queries = [
-        silver.start_silver_stream(spark, wh, d, silver.silver_transform(spark, d))
+        silver.start_silver_stream(spark, wh, d, silver.silver_transform(spark, wh, d))
         for d in datasets
         if d != "regions"
     ]

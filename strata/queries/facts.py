@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from strata.plans.gold import (
     resolve_fact_keys,
     validated_products,
 )
+from strata.plans.warehouse import landed_datasets, run_bronze, run_silver
 from strata.queries.common import (
     FACT_FIRST_LOAD_CUTOFF,
     FIRST_LOAD_TIME,
@@ -92,6 +95,18 @@ def fact_orders_fill_late_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*[fact[c] for c in fact.columns], filled.alias("filled_late"))
 
 
+def fact_orders_replay_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact, then clean the stored bronze orders again with month-first dates allowed."""
+    wh = Warehouse(new_run_root(spark, "replay"))
+    dimensions = _dimensions(spark, data_dir)
+    run_bronze(spark, wh, landed_datasets(data_dir, ["orders"]))
+    widened = replace(wh, silver_version=2, month_first_dates=True)
+    for rules in (wh, widened):
+        (silver_name,) = run_silver(spark, rules, ["orders"])
+        load_fact(spark, rules, spark.read.table(silver_name), *dimensions)
+    return fact_table(spark, widened)
+
+
 def fact_orders_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose customer or product is unknown to its dimension."""
     rows = fact_rows(silver_orders(spark, data_dir), loaded_customer_dimension(spark, data_dir), product_dimension(spark, data_dir))

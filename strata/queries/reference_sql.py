@@ -231,6 +231,14 @@ SELECT customer_id, email, city, state, domains, full_name, updated_at AS valid_
 FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)
 """
 
+FACT_ORDERS_REPLAY_DATES = FACT_ORDERS_LOAD.replace(
+    "CASE\n",
+    r"""CASE
+         WHEN regexp_full_match(order_date, '\d{2}/\d{2}/\d{4}') THEN try_strptime(order_date, '%m/%d/%Y')
+""",
+    1,
+)
+
 FACT_ORDERS_RESOLVE_KEYS = f"""
 SELECT s.*, dc.DimCustomerKey, dp.product_id AS DimProductKey
 FROM ({SILVER_ORDERS_WITH_YEAR}) s

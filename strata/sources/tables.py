@@ -28,15 +28,26 @@ _VERSION = re.compile(r"^v(\d{8})$")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Folder layout of one warehouse under a root folder."""
+    """Folder layout of one warehouse under a root folder, and its cleaning rules.
+
+    Silver tables hold the rows that were cleaned under one set of rules.  To change a rule for
+    rows that are stored already, raise ``silver_version`` with it: silver is then built anew
+    from bronze in folders of its own, and later jobs take all of its rows again.
+    """
 
     root: str
+    silver_version: int = 1
+    month_first_dates: bool = False
+
+    def _silver(self) -> str:
+        return "silver" if self.silver_version == 1 else f"silver-{self.silver_version}"
 
     def table_dir(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        return f"{self.root}/{self._silver() if layer == 'silver' else layer}/{name}"
 
     def checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
+        folder = "_checkpoints" if name.startswith("bronze") or self.silver_version == 1 else f"_checkpoints-{self._silver()}"
+        return f"{self.root}/{folder}/{name}"
 
     def schema_dir(self, dataset: str) -> str:
         return f"{self.root}/_schemas/{dataset}"

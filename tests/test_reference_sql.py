@@ -28,6 +28,7 @@ CASES = [
     ("fact_orders_upsert", facts.fact_orders_upsert, ref.FACT_ORDERS_LOAD),
     ("fact_orders_resolve_keys", facts.fact_orders_resolve_keys, ref.FACT_ORDERS_RESOLVE_KEYS),
     ("fact_orders_fill_late_keys", facts.fact_orders_fill_late_keys, ref.FACT_ORDERS_FILL_LATE_KEYS),
+    ("fact_orders_replay_dates", facts.fact_orders_replay_dates, ref.FACT_ORDERS_REPLAY_DATES),
     ("fact_orders_unmatched", facts.fact_orders_unmatched, ref.FACT_ORDERS_UNMATCHED),
     ("fact_orders_point_in_time", facts.fact_orders_point_in_time, ref.FACT_ORDERS_POINT_IN_TIME),
     ("star_revenue_at_order_time", facts.star_revenue_at_order_time, ref.STAR_REVENUE_AT_ORDER_TIME),
