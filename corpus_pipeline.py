@@ -18,7 +18,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Drop documents that are short, repetitive or unlike trusted text."""
     trust = quality_ratio.with_trust(docs, read_table(spark, folder, "labels"))
     ratios = quality_ratio.train_log_ratios(trust)
-    return docs.filter(quality_ratio.quality_verdict(spark, "text", ratios)["kept"])
+    threshold = quality_ratio.score_threshold(trust, ratios)
+    return docs.filter(quality_ratio.quality_verdict(spark, "text", ratios, threshold)["kept"])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,9 +5,9 @@ the trusted documents, one of the whole corpus.  A document's score is the mean
 its n-grams under the two.  The raw counts are scaled to the size of the trusted text, and
 both get the same pseudo-count, so an n-gram too rare to judge scores about 0.
 
-A document is kept if it passes the length and repetition rules and its score reaches a fixed
-threshold.  The same threshold holds for every document, so a document's verdict does not
-depend on its neighbours or on the order of the rows.
+A document is kept if it passes the length and repetition rules and its score reaches a
+threshold, which is the score that nearly all trusted documents reach.  The same threshold
+holds for every document, so a verdict does not depend on the order of the rows.
 """
 
 from __future__ import annotations
@@ -27,9 +27,8 @@ BUCKETS = 1 << 18
 #: Added to each bucket of both models.  Single pairs say little, so only frequent ones count.
 WORD_PSEUDO_COUNT = 5.0
 PAIR_PSEUDO_COUNT = 1000.0
-#: Mean log ratio per n-gram that a document must reach.  Text that is merely typical of the
-#: raw corpus scores about 0 and stays.
-MIN_SCORE = -0.003
+#: Share of the trusted documents that may score below the threshold.
+TRUSTED_BELOW = 0.005
 #: The trusted model is counted over at most so many labelled documents, chosen by a hash of
 #: their id.  The raw model and the scores always cover every document.
 MAX_TRUSTED = 100_000
@@ -119,7 +118,7 @@ def repeated_window_words(codes: np.ndarray) -> int:
     return int(covered.sum())
 
 
-def judge_text(text: bytes, ratios: np.ndarray, known: WordCodes, min_score: float = MIN_SCORE) -> dict:
+def judge_text(text: bytes, ratios: np.ndarray, known: WordCodes, min_score: float = 0.0) -> dict:
     """The fields of ``VERDICT`` for one text."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip(b" \t\v\f\r")]
@@ -139,7 +138,7 @@ def judge_text(text: bytes, ratios: np.ndarray, known: WordCodes, min_score: flo
     }
 
 
-def quality_verdict(spark: SparkSession, text: str | Column, ratios: np.ndarray, min_score: float = MIN_SCORE) -> Column:
+def quality_verdict(spark: SparkSession, text: str | Column, ratios: np.ndarray, min_score: float) -> Column:
     """Measures and verdict of each text, as a struct with the fields of ``VERDICT``.
 
     NULL and empty texts have no words, fail the length rule and are not kept.
@@ -156,6 +155,17 @@ def quality_verdict(spark: SparkSession, text: str | Column, ratios: np.ndarray,
     return verdicts(utf8(text))
 
 
+def score_threshold(docs: DataFrame, ratios: np.ndarray) -> float:
+    """The score that all but ``TRUSTED_BELOW`` of the trusted documents reach.
+
+    ``docs`` is as for ``train_log_ratios``; without any trusted text the threshold is 0.  Texts
+    that fail the other rules do not count.
+    """
+    verdict = quality_verdict(docs.sparkSession, "text", ratios, 0.0)
+    scores = docs.filter("trusted").select(verdict.alias("found")).filter("not found.base_failed").select("found.score").toPandas()
+    return float(scores["score"].quantile(TRUSTED_BELOW, interpolation="lower")) if len(scores) else 0.0
+
+
 def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts with ``trusted``: labelled as good and not toxic.  Unlabelled ones are not trusted."""
     good = labels.filter("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
@@ -166,5 +176,7 @@ def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     docs = read_table(spark, folder, "documents")
-    ratios = train_log_ratios(with_trust(docs, read_table(spark, folder, "labels")))
-    return docs.select("doc_id", quality_verdict(spark, "text", ratios).alias("found")).select("doc_id", "found.*")
+    trust = with_trust(docs, read_table(spark, folder, "labels"))
+    ratios = train_log_ratios(trust)
+    verdict = quality_verdict(spark, "text", ratios, score_threshold(trust, ratios))
+    return docs.select("doc_id", verdict.alias("found")).select("doc_id", "found.*")
