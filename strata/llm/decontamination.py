@@ -156,10 +156,11 @@ def question_and_answer(benchmark: DataFrame) -> DataFrame:
     The last sentence would be a poor choice, as it is often a single word.
     """
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+"), "")
-    question = F.ceil(F.size("words") * 2 / 3).cast("int")
-    parts = benchmark.select("item_id", words.alias("words")).withColumn("length", question)
-    answer = F.slice("words", F.col("length") + 1, F.size("words"))
-    return parts.select("item_id", F.array_join(F.slice("words", 1, "length"), " ").alias("question"), F.array_join(answer, " ").alias("answer"))
+    length = F.ceil(F.size("words") * 2 / 3).cast("int")
+    parts = benchmark.select("item_id", words.alias("words")).withColumn("length", length)
+    question = F.array_join(F.slice("words", 1, "length"), " ")
+    answer = F.array_join(F.slice("words", F.col("length") + 1, F.size("words")), " ")
+    return parts.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,8 +50,9 @@ def resample(docs: DataFrame, ratios: np.ndarray, count: int, seed: int = SEED)
     If there are fewer documents, all are drawn.  Rows that repeat id and text get the same
     weight and noise, and stand next to each other in the order.
     """
-    weighted = docs.select("doc_id", log_weight(docs.sparkSession, "text", ratios).alias("log_weight"), gumbel_noise(seed, "doc_id", "text").alias("noise"))
-    ordered = sorted_positions(stored(weighted, "importance-weights"), [(F.col("log_weight") + F.col("noise")).desc(), F.col("doc_id")], "place")
+    weight = log_weight(docs.sparkSession, "text", ratios).alias("log_weight")
+    weighted = stored(docs.select("doc_id", weight, gumbel_noise(seed, "doc_id", "text").alias("noise")), "importance-weights")
+    ordered = sorted_positions(weighted, [(F.col("log_weight") + F.col("noise")).desc(), F.col("doc_id")], "place")
     return ordered.filter(F.col("place") <= count).select("doc_id", "log_weight")
 
 

@@ -101,7 +101,8 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     def symbol(words: pd.Series) -> pd.Series:
         return words.map(shared_symbol).astype("int32")
 
-    shared = marked.filter("not frequent").groupBy(symbol("word").alias("symbol")).agg(F.sum("count").alias("tokens"), F.count("*").alias("types")).toPandas()
+    by_symbol = marked.filter("not frequent").groupBy(symbol("word").alias("symbol"))
+    shared = by_symbol.agg(F.sum("count").alias("tokens"), F.count("*").alias("types")).toPandas()
     symbols = Symbols(zip(own["word"], range(SHARED_SYMBOLS, SHARED_SYMBOLS + len(own))))
     symbols.setdefault(END, SHARED_SYMBOLS + len(own))
     size = SHARED_SYMBOLS + len(symbols)
@@ -196,7 +197,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
             found = pd.DataFrame(rows, columns=["n_tokens", "known", "base", "model", "rare"])
             yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), found], axis=1)
 
-    scored = stored(docs.select("doc_id", "held_out", "text").mapInPandas(score, SCORED).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    found = docs.select("doc_id", "held_out", "text").mapInPandas(score, SCORED)
+    scored = stored(found.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     words = scored.filter("rare <> ''").select("row", F.explode(F.split("rare", " ").cast("array<binary>")).alias("word"))
     sums = words.join(counts, "word").groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
     joined, none = scored.drop("rare").join(sums, "row", "left"), F.lit(0.0)

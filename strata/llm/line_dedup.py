@@ -79,7 +79,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     # The table of later windows grows with the corpus, so it is never broadcast.
     joined = texts.join(later.hint("merge"), texts["doc_id"].eqNullSafe(later["_id"]) & (texts["hash"] == later["_hash"]), "left")
     repeats = F.col("lines").isNotNull()
-    found = joined.select("doc_id", "text", repeats.alias("repeats"), cleaned(F.when(repeats, F.col("text")).cast("binary"), "lines").alias("found"))
+    changed = cleaned(F.when(repeats, F.col("text")).cast("binary"), "lines")
+    found = joined.select("doc_id", "text", repeats.alias("repeats"), changed.alias("found"))
     text = F.when(F.col("repeats"), F.col("found.text")).otherwise(F.col("text"))
     return found.select("doc_id", text.alias("text"), F.coalesce("found.lines", F.array().cast("array<int>")).alias("removed_lines"))
 

@@ -104,7 +104,8 @@ def trigram_query(pattern: str) -> list[set[str]]:
 
 def candidates(docs: DataFrame, queries: dict[str, list[set[str]]]) -> DataFrame:
     """``doc_id`` and the ``kinds`` whose trigram query the document satisfies."""
-    terms = [(kind, number, len(clause), t) for kind, clauses in queries.items() for number, clause in enumerate(clauses) for t in sorted(clause)]
+    numbered = [(kind, number, clause) for kind, clauses in queries.items() for number, clause in enumerate(clauses)]
+    terms = [(kind, number, len(clause), trigram) for kind, number, clause in numbered for trigram in sorted(clause)]
     names = ("kind", "clause", "terms", "trigram")
     wanted = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, term)]) for term in terms])
     clauses = docs.sparkSession.range(1).select(F.inline(wanted))

@@ -68,7 +68,8 @@ def _find_splits(rows: DataFrame, nodes: DataFrame, dimensions: int) -> DataFram
         digits = inside.groupBy("node", F.shiftright(key, shift).alias("digit")).agg(F.sum("size").alias("bytes"))
         order = Window.partitionBy("node").orderBy("digit")
         passed = digits.withColumn("until", F.sum("bytes").over(order)).join(search, "node")
-        here = passed.filter(F.col("until") >= F.col("wanted")).groupBy("node").agg(F.min_by(F.struct("digit", "until", "bytes"), "digit").alias("at"))
+        reached = passed.filter(F.col("until") >= F.col("wanted")).groupBy("node")
+        here = reached.agg(F.min_by(F.struct("digit", "until", "bytes"), "digit").alias("at"))
         search = search.join(here, "node").select(
             "node",
             "dimension",
@@ -119,8 +120,9 @@ def assign_shards(
         rows, routed = stored(_descend(rows, splits), "shard-rows"), _descend(routed, splits)
         several, half = F.col("shards") > 1, F.floor(F.col("shards") / 2).cast("int")
         node, first = F.col("node"), F.col("first")
+        rest = F.col("shards") - half
         left = nodes.filter(several).select((2 * node).alias("node"), "first", half.alias("shards"))
-        right = nodes.filter(several).select((2 * node + 1).alias("node"), (first + half).alias("first"), (F.col("shards") - half).alias("shards"))
+        right = nodes.filter(several).select((2 * node + 1).alias("node"), (first + half).alias("first"), rest.alias("shards"))
         nodes = stored(nodes.filter(~several).unionAll(left).unionAll(right), "shard-nodes")
     leaves = nodes.select("node", F.col("first").alias("shard"))
     return routed.join(leaves, "node", "left").select("row.*", "shard")
@@ -148,6 +150,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     The shards follow the law ``bytes``: their sizes are nearly equal.
     """
     docs = read_table(spark, folder, "documents")
-    sized = docs.select("doc_id", (text_bytes("text") + 1).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), *DOCUMENT_METADATA)
+    size, checksum = text_bytes("text") + 1, F.crc32(F.coalesce("text", F.lit("")))
+    sized = docs.select("doc_id", size.alias("size"), checksum.alias("text_crc32"), *DOCUMENT_METADATA)
     placed = number_slots(assign_shards(sized, DOCUMENT_METADATA, F.col("size"), SHARDS).drop(*DOCUMENT_METADATA))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)

@@ -74,18 +74,18 @@ def spread(hosts: DataFrame, links: DataFrame) -> DataFrame:
     """
     out = links.groupBy("source").agg(F.sum("links").alias("total"))
     back = links.groupBy("target").agg(F.sum("links").alias("total"))
-    none = F.lit(0.0)
-    flows = stored(
-        links.join(out, "source").select("source", "target", (F.col("links") / F.col("total")).alias("forward"), none.alias("backward"))
-        .unionAll(links.join(back, "target").select("target", "source", none, F.col("links") / F.col("total")))
-        .unionAll(hosts.join(out, hosts["host"] == out["source"], "left_anti").select("host", "host", F.lit(1.0), none))
-        .unionAll(hosts.join(back, hosts["host"] == back["target"], "left_anti").select("host", "host", none, F.lit(1.0))),
-        "host-flows",
-    )
+    none, share = F.lit(0.0), F.col("links") / F.col("total")
+    forward = links.join(out, "source").select("source", "target", share.alias("forward"), none.alias("backward"))
+    backward = links.join(back, "target").select("target", "source", none, share)
+    ends = hosts.join(out, hosts["host"] == out["source"], "left_anti").select("host", "host", F.lit(1.0), none)
+    starts = hosts.join(back, hosts["host"] == back["target"], "left_anti").select("host", "host", none, F.lit(1.0))
+    flows = stored(forward.unionAll(backward).unionAll(ends).unionAll(starts), "host-flows")
     state = hosts.select("host", "trust", "distrust")
     for _ in range(MAX_STEPS):
-        arrived = flows.join(state, flows["source"] == state["host"]).groupBy("target").agg(
-            F.sum(F.col("trust") * F.col("forward")).alias("trust_in"), F.sum(F.col("distrust") * F.col("backward")).alias("distrust_in")
+        moving = flows.join(state, flows["source"] == state["host"])
+        arrived = moving.groupBy("target").agg(
+            F.sum(F.col("trust") * F.col("forward")).alias("trust_in"),
+            F.sum(F.col("distrust") * F.col("backward")).alias("distrust_in"),
         )
         joined = hosts.join(arrived, hosts["host"] == arrived["target"], "left").select(
             "host",
@@ -93,9 +93,8 @@ def spread(hosts: DataFrame, links: DataFrame) -> DataFrame:
         )
         old = state.select("host", F.col("trust").alias("old_trust"), F.col("distrust").alias("old_distrust"))
         state = stored(joined.join(old, "host"), "host-trust")
-        change, total = state.agg(
-            F.sum(F.abs(F.col("trust") - F.col("old_trust")) + F.abs(F.col("distrust") - F.col("old_distrust"))), F.sum(F.col("trust") + F.col("distrust"))
-        ).first()
+        moved = F.abs(F.col("trust") - F.col("old_trust")) + F.abs(F.col("distrust") - F.col("old_distrust"))
+        change, total = state.agg(F.sum(moved), F.sum(F.col("trust") + F.col("distrust"))).first()
         state = state.select("host", "trust", "distrust")
         if (change or 0.0) <= TOLERANCE * (total or 0.0):
             break
@@ -113,9 +112,14 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     paths = stored(pages.select("page_id", "host", "path"), "page-paths")
     fitting = stored(host_rules(paths.select("host").distinct(), rules), "host-rules")
     first = F.get(F.filter("rules", lambda rule: F.col("path").startswith(rule["below"])), F.lit(0))
-    ruled = paths.join(fitting, "host", "left").select("page_id", "host", "path", first["rule"].alias("rule"), first["verdict"].alias("ruled"))
+    ruled = paths.join(fitting, "host", "left")
+    ruled = ruled.select("page_id", "host", "path", first["rule"].alias("rule"), first["verdict"].alias("ruled"))
     links = stored(host_links(pages), "host-links")
-    counts = ruled.groupBy("host").agg(F.count("*").alias("pages"), F.count_if(F.col("ruled") == "allow").alias("trust"), F.count_if(F.col("ruled") == "block").alias("distrust"))
+    counts = ruled.groupBy("host").agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("ruled") == "allow").alias("trust"),
+        F.count_if(F.col("ruled") == "block").alias("distrust"),
+    )
     linked = links.select(F.col("target").alias("host"), F.lit(0).alias("pages"), F.lit(0).alias("trust"), F.lit(0).alias("distrust"))
     hosts = counts.unionByName(linked).groupBy("host").agg(*[F.sum(c).cast("double").alias(c) for c in ("pages", "trust", "distrust")])
     hosts = stored(hosts, "hosts")

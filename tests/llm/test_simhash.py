@@ -74,9 +74,17 @@ def test_fingerprint_equals_plain_bit_count():
 
 def test_odd_documents(spark):
     long_text = "word and another " * 20_000
-    rows = [(5, "a b c d e f g", "x", None), (3, "A b c d e f g", "y", None), (9, None, None, None), (8, " ", None, None),
-            (None, "lone text without an id", None, None), (7, long_text, None, None), (7, long_text, None, None), (4, "a b c d e f g", None, None)]
-    docs = spark.createDataFrame(rows, SCHEMA)
+    texts = [
+        (5, "a b c d e f g"),
+        (3, "A b c d e f g"),
+        (4, "a b c d e f g"),
+        (9, None),
+        (8, " "),
+        (None, "lone text without an id"),
+        (7, long_text),
+        (7, long_text),
+    ]
+    docs = spark.createDataFrame([(*text, "x", None) for text in texts], SCHEMA)
     got = Counter((r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(docs).collect())
     assert got == Counter([(5, 3), (3, 3), (4, 3), (9, 8), (8, 8), (None, None), (7, 7), (7, 7)])
     kept = simhash.keep_one_per_group(docs)
