@@ -34,9 +34,8 @@ def join_valid_version(
     last = history.agg(F.max(_month_number(F.col("valid_from")))).first()[0] or 0
     until = F.coalesce(_month_number(F.col("valid_to")), F.lit(last))
     months = F.sequence(_month_number(F.col("valid_from")), until)
-    listed = history.select(
-        F.col(key).alias("_key"), "valid_from", "valid_to", *[F.col(c).alias(f"_{name}") for c, name in attributes.items()], F.explode(months).alias("_month")
-    )
+    carried = [F.col(c).alias(f"_{name}") for c, name in attributes.items()]
+    listed = history.select(F.col(key).alias("_key"), "valid_from", "valid_to", *carried, F.explode(months).alias("_month"))
     fits = (
         (rows[key] == F.col("_key"))
         & (F.least(_month_number(rows[at]), F.lit(last)) == F.col("_month"))

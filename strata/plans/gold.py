@@ -275,7 +275,9 @@ def fill_fact_keys(spark: SparkSession, wh: Warehouse, dim_customers: DataFrame,
     ).withColumnsRenamed({CUSTOMER_SK: "_customer", PRODUCT_SK: "_product"})
     found = resolve_fact_keys(open_rows, dim_customers, products)
     news = (F.col("_customer").isNull() & F.col(CUSTOMER_SK).isNotNull()) | (F.col("_product").isNull() & F.col(PRODUCT_SK).isNotNull())
-    filled = found.filter(news).withColumns({CUSTOMER_SK: F.coalesce("_customer", CUSTOMER_SK), PRODUCT_SK: F.coalesce("_product", PRODUCT_SK)})
+    filled = found.filter(news).withColumns(
+        {CUSTOMER_SK: F.coalesce("_customer", CUSTOMER_SK), PRODUCT_SK: F.coalesce("_product", PRODUCT_SK)}
+    )
     upsert_fact(spark, wh, filled.select(*fact.columns))
 
 

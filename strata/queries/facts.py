@@ -85,8 +85,9 @@ def fact_orders_fill_late_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wh = Warehouse(new_run_root(spark, "factorders"))
     early = F.col("landed_at") < instant(FIRST_LOAD_TIME)
+    customers = stored(initial_customer_dimension(spark, data_dir), "dimcustomers")
     products = stored(product_history(validated_products(silver_products(spark, data_dir).filter(early))), "dimproducts")
-    fact = load_fact(spark, wh, silver_orders(spark, data_dir), stored(initial_customer_dimension(spark, data_dir), "dimcustomers"), products)
+    fact = load_fact(spark, wh, silver_orders(spark, data_dir), customers, products)
     before = stored(fact.select(*FACT_GRAIN, F.col(CUSTOMER_SK).alias("_customer"), F.col(PRODUCT_SK).alias("_product")), "early-keys")
     fill_fact_keys(spark, wh, *_dimensions(spark, data_dir))
     fact = fact_table(spark, wh)
@@ -175,7 +176,9 @@ def star_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = loaded_customer_dimension(spark, data_dir).select("customer_id", "state")
     products = current_versions(product_dimension(spark, data_dir)).select("product_id", "category")
     lines = order_lines(spark, data_dir).join(customers, "customer_id", "left").join(products, "product_id", "left")
-    by_order = lines.groupBy("year", "state", "category", "order_id", "customer_id").agg(F.count("*").alias("lines"), F.sum("total_amount").alias("amount"))
+    by_order = lines.groupBy("year", "state", "category", "order_id", "customer_id").agg(
+        F.count("*").alias("lines"), F.sum("total_amount").alias("amount")
+    )
     totalled = {"all_years": "year", "all_states": "state", "all_categories": "category"}
     cube = by_order.cube("year", "state", "category").agg(
         *[(F.grouping(c) == 1).alias(name) for name, c in totalled.items()],

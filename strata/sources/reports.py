@@ -16,6 +16,9 @@ def arrival_report(bronze: DataFrame, dataset: str) -> DataFrame:
     for name in names:
         counts += [F.count(name).alias(f"filled_{name}"), F.count(rescued[name]).alias(f"rescued_{name}")]
     files = bronze.groupBy("source_file").agg(F.count("*").alias("rows"), *counts)
-    columns = [F.struct(F.lit(n).alias("column_name"), F.col(f"filled_{n}").alias("filled"), F.col(f"rescued_{n}").alias("rescued")) for n in names]
+    columns = [
+        F.struct(F.lit(n).alias("column_name"), F.col(f"filled_{n}").alias("filled"), F.col(f"rescued_{n}").alias("rescued"))
+        for n in names
+    ]
     listed = files.select(F.lit(dataset).alias("dataset"), "source_file", "rows", F.explode(F.array(*columns)).alias("found"))
     return listed.select("dataset", "source_file", "found.column_name", "rows", "found.filled", "found.rescued")
