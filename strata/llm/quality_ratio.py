@@ -162,8 +162,9 @@ def score_threshold(docs: DataFrame, ratios: np.ndarray) -> float:
     that fail the other rules do not count.
     """
     verdict = quality_verdict(docs.sparkSession, "text", ratios, 0.0)
-    scores = docs.filter("trusted").select(verdict.alias("found")).filter("not found.base_failed").select("found.score").toPandas()
-    return float(scores["score"].quantile(TRUSTED_BELOW, interpolation="lower")) if len(scores) else 0.0
+    found = docs.filter("trusted").select(verdict.alias("found")).select("found.score", "found.base_failed").toPandas()
+    scores = found["score"][~found["base_failed"]]
+    return float(scores.quantile(TRUSTED_BELOW, interpolation="lower")) if len(scores) else 0.0
 
 
 def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
