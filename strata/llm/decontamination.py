@@ -9,6 +9,9 @@ The items are indexed in blocks of similar length.  Each block knows the highest
 term can add for any of its items.  A passage skips a block if those maxima cannot reach the
 threshold; otherwise all items of the block are scored from their postings.  Items above the
 threshold count as found only if the passage repeats their question and their answer.
+
+Case and punctuation do not count: an item is the same in capitals, in quotation marks or at
+the end of a sentence.
 """
 
 from __future__ import annotations
@@ -33,6 +36,15 @@ ITEMS_PER_INDEX = 5_000
 LEAKS = "array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"
 
 
+def comparable(text: str | Column) -> Column:
+    """The text in lower case, with spaces for punctuation and symbols, as UTF-8 bytes.
+
+    Capitals come first, as some letters have none of their own: ß becomes ss.
+    """
+    capitals = F.upper(F.col(text) if isinstance(text, str) else text)
+    return utf8(F.lower(F.regexp_replace(capitals, r"[\p{P}\p{S}\p{Z}&&[^ ]]+", " ")))
+
+
 def shingles(words: list[bytes]) -> set[bytes]:
     """Runs of ``SHINGLE_WORDS`` words; all words if there are fewer."""
     last = max(1, len(words) - SHINGLE_WORDS + 1)
@@ -59,8 +71,8 @@ class ItemIndex:
 
 
 def build_index(items: pd.DataFrame) -> ItemIndex:
-    """Index ``items`` (item_id, question, answer as bytes) that have at least one word each."""
-    parts = [(q.lower().split(), a.lower().split()) for q, a in zip(items["question"], items["answer"])]
+    """Index ``items`` (item_id, question, answer as ``comparable``) that have at least one word each."""
+    parts = [(q.split(), a.split()) for q, a in zip(items["question"], items["answer"])]
     texts = [question + answer for question, answer in parts]
     terms = {word: n for n, word in enumerate(sorted(set().union(*texts)))}
     codes = [np.unique([terms[word] for word in words], return_counts=True) for words in texts]
@@ -95,8 +107,8 @@ def overlap(part: set[bytes], words: list[bytes]) -> float:
 
 
 def search(text: bytes, index: ItemIndex) -> list[tuple[int, float, float, float]]:
-    """Items found in one text, each with its best passage's score and overlaps."""
-    words = text.lower().split()
+    """Items found in one ``comparable`` text, each with its best passage's score and overlaps."""
+    words = text.split()
     if not words:
         return []
     other = len(index.terms)
@@ -129,7 +141,7 @@ def leaks_in(text: str | Column, items: DataFrame) -> Column:
     leaks.  An item listed twice is reported twice.  Term frequencies are those of the index
     that holds the item.
     """
-    parts = items.select(F.col("item_id").cast("long"), utf8("question").alias("question"), utf8("answer").alias("answer"))
+    parts = items.select(F.col("item_id").cast("long"), comparable("question").alias("question"), comparable("answer").alias("answer"))
     number = -(-parts.count() // ITEMS_PER_INDEX)
     leaks = []
     for part in range(number):
@@ -137,7 +149,7 @@ def leaks_in(text: str | Column, items: DataFrame) -> Column:
         long_enough = [len(q.split()) + len(a.split()) >= SHINGLE_WORDS for q, a in zip(held["question"], held["answer"])]
         if any(long_enough):
             index = build_index(held[long_enough])
-            leaks.append(_search_with(items.sparkSession.sparkContext.broadcast(index))(utf8(text)))
+            leaks.append(_search_with(items.sparkSession.sparkContext.broadcast(index))(comparable(text)))
     return (F.concat(*leaks) if leaks else F.array()).cast(LEAKS)
 
 

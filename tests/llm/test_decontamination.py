@@ -32,6 +32,26 @@ def test_leaks_are_found_and_clean_texts_are_not(spark):
     assert docs.limit(0).withColumn("leaks", dc.leaks_in("text", items)).count() == 0
 
 
+def test_whole_items_are_found_in_any_case_and_punctuation(spark):
+    # Made-up items, whose answers are the last six words.
+    river = "el río pequeño baja desde la montaña y cruza el valle hasta llegar al mar del año"
+    street = "die lange straße führt am alten schloß vorbei und endet dort an der großen weißen brücke"
+    items = dc.question_and_answer(spark.createDataFrame([(1, river), (2, street)], "item_id long, text string"))
+    texts = [
+        f"{FILLER}{river}. {FILLER}",  # a full stop after the last word
+        f"{FILLER}«{river}» {FILLER}",
+        f"{FILLER}{river.upper()} {FILLER}",  # capitals outside A to Z
+        f"{FILLER}{street.upper()}!",
+        f"{FILLER}({street.title()}),{FILLER}",
+        f"{FILLER}text:{river}...{FILLER}",  # no spaces around the item
+        f"{FILLER}{river.replace(' ', chr(0xA0))}\n{FILLER}",
+        f"{FILLER}{river.rsplit(' ', 6)[0]}. {FILLER}",  # without the answer
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [leak.item_id for leak in r.leaks] for r in docs.select("doc_id", dc.leaks_in("text", items).alias("leaks")).collect()}
+    assert got == {0: [1], 1: [1], 2: [1], 3: [2], 4: [2], 5: [1], 6: [1], 7: []}
+
+
 def test_result_does_not_depend_on_the_number_of_indexes(spark, monkeypatch):
     items = spark.createDataFrame(ITEMS[:2] * 2, "item_id long, question string, answer string")
     docs = spark.createDataFrame([(1, FILLER + " ".join(ITEMS[0][1:]))], "doc_id long, text string")
