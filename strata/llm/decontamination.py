@@ -93,7 +93,9 @@ def build_index(items: pd.DataFrame) -> ItemIndex:
             weights = idf[found] * counts * (K1 + 1) / (counts + damping)
             scores[rows[found], column] = weights / weights.sum()
         blocks.append(Block(int(lengths[chosen].max()), chosen, scores.max(axis=1)[rows], rows, scores))
-    return ItemIndex(terms, blocks, [(shingles(q), shingles(a)) for q, a in parts], items["item_id"].tolist())
+    # Two parts of a few words each say little, so short items must occur in one piece.
+    pieces = [(q, a) if len(q) + len(a) >= SHINGLE_WORDS else (q + a, []) for q, a in parts]
+    return ItemIndex(terms, blocks, [(shingles(q), shingles(a)) for q, a in pieces], items["item_id"].tolist())
 
 
 def overlap(part: set[bytes], words: list[bytes]) -> float:
@@ -137,8 +139,8 @@ def leaks_in(text: str | Column, items: DataFrame) -> Column:
     """The test items found in each text, as an array of the structs of ``LEAKS``.
 
     ``items`` has ``item_id``, ``question`` and ``answer``.  Items with fewer than
-    ``SHINGLE_WORDS`` words occur in any text and are left out.  NULL and empty texts have no
-    leaks.  An item listed twice is reported twice.  Term frequencies are those of the index
+    ``SHINGLE_WORDS`` words are found where all their words stand in a row; items without words
+    are never found.  NULL and empty texts have no leaks.  An item listed twice is reported twice.  Term frequencies are those of the index
     that holds the item.
     """
     parts = items.select(F.col("item_id").cast("long"), comparable("question").alias("question"), comparable("answer").alias("answer"))
@@ -146,9 +148,9 @@ def leaks_in(text: str | Column, items: DataFrame) -> Column:
     leaks = []
     for part in range(number):
         held = parts.filter(F.pmod(F.xxhash64(*parts.columns), F.lit(number)) == part).toPandas()
-        long_enough = [len(q.split()) + len(a.split()) >= SHINGLE_WORDS for q, a in zip(held["question"], held["answer"])]
-        if any(long_enough):
-            index = build_index(held[long_enough])
+        filled = [bool(q.split() or a.split()) for q, a in zip(held["question"], held["answer"])]
+        if any(filled):
+            index = build_index(held[filled])
             leaks.append(_search_with(items.sparkSession.sparkContext.broadcast(index))(comparable(text)))
     return (F.concat(*leaks) if leaks else F.array()).cast(LEAKS)
 

@@ -52,6 +52,15 @@ def test_whole_items_are_found_in_any_case_and_punctuation(spark):
     assert got == {0: [1], 1: [1], 2: [1], 3: [2], 4: [2], 5: [1], 6: [1], 7: []}
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    # Made-up items and texts.
+    items = spark.createDataFrame([(1, "Capital of Norway?", "Oslo"), (2, "Osmium", ""), (3, "?", "!")], "item_id long, question string, answer string")
+    texts = [f"{FILLER}capital of Norway: Oslo. {FILLER}", f"Oslo is the capital of Norway. {FILLER}", f"{FILLER}OSMIUM?!", FILLER]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [leak.item_id for leak in r.leaks] for r in docs.select("doc_id", dc.leaks_in("text", items).alias("leaks")).collect()}
+    assert got == {0: [1], 1: [], 2: [2], 3: []}
+
+
 def test_result_does_not_depend_on_the_number_of_indexes(spark, monkeypatch):
     items = spark.createDataFrame(ITEMS[:2] * 2, "item_id long, question string, answer string")
     docs = spark.createDataFrame([(1, FILLER + " ".join(ITEMS[0][1:]))], "doc_id long, text string")
