@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from strata.llm import decontamination, mixing, quality_ratio, sharding, simhash
 from strata.llm.common import read_table, stored
 
+#: Text that one shard should hold at most, so that shards do not grow with the corpus.
+SHARD_BYTES = 1 << 28
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are short, repetitive or unlike trusted text."""
@@ -39,8 +42,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put every document into one of eight shards of nearly equal size."""
-    return sharding.shard_documents(docs)
+    """Split the documents into shards of nearly equal size: eight, or more for a large corpus."""
+    return sharding.shard_documents(docs, target_bytes=SHARD_BYTES)
 
 
 STAGES = [

@@ -96,8 +96,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add the column ``shard``, from 0, to every row.
 
-    Give the number of ``shards`` or the ``target_bytes`` that a shard should hold.  ``size``
-    must be positive.  Ties are broken by ``doc_id`` and then by seeded random numbers, so a
+    Give the number of ``shards``, the ``target_bytes`` that a shard should hold at most, or both:
+    then there are more shards if that many would be larger.  ``size`` must be positive.  Ties are broken by ``doc_id`` and then by seeded random numbers, so a
     row that is repeated many times is spread over shards too.  A column named ``shard`` is
     replaced.
     """
@@ -111,9 +111,9 @@ def assign_shards(
         F.lit(1).cast("long").alias("node"),
     )
     rows = stored(routed.drop("row"), "shard-rows")
-    if shards is None:
+    if target_bytes is not None:
         total = rows.agg(F.sum("size")).first()[0] or 0
-        shards = max(1, -(-total // target_bytes))
+        shards = max(shards or 1, -(-total // target_bytes))
     nodes = docs.sparkSession.range(1).select(F.lit(1).cast("long").alias("node"), F.lit(0).alias("first"), F.lit(shards).alias("shards"))
     while nodes.agg(F.max("shards")).first()[0] > 1:
         splits = _find_splits(rows, nodes, len(dimensions))
@@ -139,9 +139,9 @@ def number_slots(rows: DataFrame) -> DataFrame:
 DOCUMENT_METADATA = {"source": "label", "lang": "label", "n_chars": "number"}
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, target_bytes: int | None = None) -> DataFrame:
     """Documents with the shard that each belongs to; a text's size is its bytes plus 1."""
-    return assign_shards(docs, DOCUMENT_METADATA, text_bytes("text") + 1, shards)
+    return assign_shards(docs, DOCUMENT_METADATA, text_bytes("text") + 1, shards, target_bytes)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

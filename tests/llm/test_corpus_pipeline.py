@@ -49,6 +49,13 @@ def test_stages_keep_the_right_documents(spark, folder):
     assert docs.filter("row = 'r' and kept = 'k' and copy = 1 and text_hash = 2").count() == docs.count()
 
 
+def test_a_larger_corpus_gets_more_shards(spark, folder, monkeypatch):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
+    monkeypatch.setattr(corpus_pipeline, "SHARD_BYTES", total // 11 + 1)
+    assert corpus_pipeline.shards(spark, docs, folder).select("shard").distinct().count() == 11
+
+
 def test_whole_run_and_empty_tables(spark, folder):
     out = corpus_pipeline.run(spark, folder)
     sizes = [r[0] for r in out.groupBy("shard").agg(F.sum(F.octet_length("text") + 1)).select(F.col("sum((octet_length(text) + 1))")).collect()]
