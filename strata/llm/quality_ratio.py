@@ -30,7 +30,7 @@ PAIR_PSEUDO_COUNT = 1000.0
 #: Share of the trusted documents that may score below the threshold.
 TRUSTED_BELOW = 0.005
 #: The trusted model is counted over at most so many labelled documents, chosen by a hash of
-#: their id.  The raw model and the scores always cover every document.
+#: their id.  The raw model, the threshold and the scores always cover every document.
 MAX_TRUSTED = 100_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -162,22 +162,32 @@ def score_threshold(docs: DataFrame, ratios: np.ndarray) -> float:
     that fail the other rules do not count.
     """
     verdict = quality_verdict(docs.sparkSession, "text", ratios, 0.0)
-    found = docs.filter("trusted").select(verdict.alias("found")).select("found.score", "found.base_failed").toPandas()
-    scores = found["score"][~found["base_failed"]]
-    return float(scores.quantile(TRUSTED_BELOW, interpolation="lower")) if len(scores) else 0.0
+    found = docs.filter("trusted").select(verdict.alias("found")).select("found.score", "found.base_failed")
+    judged = F.when(~F.col("base_failed"), F.col("score"))
+    return found.agg(F.percentile_approx(judged, TRUSTED_BELOW, 100_000)).first()[0] or 0.0
+
+
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled as good and not toxic."""
+    return labels.filter("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
+
+
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All trusted documents, for ``score_threshold``.  Their number grows with the labels."""
+    return docs.select("doc_id", "text").join(trusted_ids(labels), "doc_id").withColumn("trusted", F.lit(True))
 
 
 def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with ``trusted``: labelled as good and not toxic.  Unlabelled ones are not trusted."""
-    good = labels.filter("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED).withColumn("trusted", F.lit(True))
+    """All texts, with ``trusted`` for at most ``MAX_TRUSTED`` of the trusted ones, to count n-grams."""
+    chosen = trusted_ids(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED).withColumn("trusted", F.lit(True))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     docs = read_table(spark, folder, "documents")
-    trust = with_trust(docs, read_table(spark, folder, "labels"))
-    ratios = train_log_ratios(trust)
-    verdict = quality_verdict(spark, "text", ratios, score_threshold(trust, ratios))
+    labels = read_table(spark, folder, "labels")
+    ratios = train_log_ratios(with_trust(docs, labels))
+    threshold = score_threshold(trusted_documents(docs, labels), ratios)
+    verdict = quality_verdict(spark, "text", ratios, threshold)
     return docs.select("doc_id", verdict.alias("found")).select("doc_id", "found.*")

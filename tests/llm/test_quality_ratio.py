@@ -49,3 +49,21 @@ def test_junk_is_rejected_and_good_text_kept(spark):
     empty = docs.limit(0)
     assert not qr.train_log_ratios(empty).any() and qr.score_threshold(empty, NO_RATIOS) == 0
     assert empty.filter(qr.quality_verdict(spark, "text", NO_RATIOS, 0.0)["kept"]).count() == 0
+
+
+def test_threshold_covers_all_trusted_documents(spark, tmp_path, monkeypatch):
+    # Made-up texts and labels.
+    rows = [(i, f"{GOOD} " * 4) for i in range(20)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i < 15), int(i == 0)) for i in range(20)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    seen, threshold = [], qr.score_threshold
+
+    def counted(docs, ratios):
+        seen.append(docs.filter("trusted").count())
+        return threshold(docs, ratios)
+
+    monkeypatch.setattr(qr, "MAX_TRUSTED", 5)
+    monkeypatch.setattr(qr, "score_threshold", counted)
+    qr.document_quality(spark, str(tmp_path))
+    assert seen == [14]
