@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import read_table, utf8
+from strata.llm.common import read_table, stored, utf8
 
 #: Half of the buckets hold single words, half hold word pairs.
 BUCKETS = 1 << 18
@@ -37,9 +37,9 @@ MAX_REPEATED_PERCENT = 50
 #: Characters that junk text is full of.
 SYMBOLS = (b"#", b"*", b"$", b"%", b"&", b"|", b"<", b">")
 
-VERDICT = (
+MEASURES = (
     "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,"
-    "score:double,base_failed:boolean,kept:boolean>"
+    "base_failed:boolean,score:double>"
 )
 
 
@@ -118,8 +118,8 @@ def repeated_window_words(codes: np.ndarray) -> int:
     return int(covered.sum())
 
 
-def judge_text(text: bytes, ratios: np.ndarray, known: WordCodes, min_score: float = 0.0) -> dict:
-    """The fields of ``VERDICT`` for one text."""
+def judge_text(text: bytes, ratios: np.ndarray, known: WordCodes) -> dict:
+    """The fields of ``MEASURES`` for one text."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip(b" \t\v\f\r")]
     spaces = len(text) - sum(map(len, words))
@@ -132,39 +132,41 @@ def judge_text(text: bytes, ratios: np.ndarray, known: WordCodes, min_score: flo
         "n_symbols": sum(text.count(symbol) for symbol in SYMBOLS),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": repeated,
-        "score": score,
         "base_failed": failed,
-        "kept": not failed and score >= min_score,
+        "score": score,
     }
 
 
-def quality_verdict(spark: SparkSession, text: str | Column, ratios: np.ndarray, min_score: float) -> Column:
-    """Measures and verdict of each text, as a struct with the fields of ``VERDICT``.
+def quality_measures(spark: SparkSession, text: str | Column, ratios: np.ndarray) -> Column:
+    """Measures and score of each text, as a struct with the fields of ``MEASURES``.
 
-    NULL and empty texts have no words, fail the length rule and are not kept.
+    NULL and empty texts have no words and fail the length rule.
     """
     shared = spark.sparkContext.broadcast(ratios)
 
-    @F.pandas_udf(VERDICT)
-    def verdicts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(MEASURES)
+    def measures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = WordCodes()
         for texts in batches:
-            found = [judge_text(text, shared.value, known, min_score) for text in texts]
+            found = [judge_text(text, shared.value, known) for text in texts]
             yield pd.DataFrame(found, columns=list(judge_text(b"", shared.value, known)))
 
-    return verdicts(utf8(text))
+    return measures(utf8(text))
 
 
-def score_threshold(docs: DataFrame, ratios: np.ndarray) -> float:
+def score_threshold(trusted: DataFrame) -> float:
     """The score that all but ``TRUSTED_BELOW`` of the trusted documents reach.
 
-    ``docs`` is as for ``train_log_ratios``; without any trusted text the threshold is 0.  Texts
-    that fail the other rules do not count.
+    ``trusted`` has the ``score`` and ``base_failed`` of all of them; without any the threshold is
+    0.  Texts that fail the other rules do not count.
     """
-    verdict = quality_verdict(docs.sparkSession, "text", ratios, 0.0)
-    found = docs.filter("trusted").select(verdict.alias("found")).select("found.score", "found.base_failed")
     judged = F.when(~F.col("base_failed"), F.col("score"))
-    return found.agg(F.percentile_approx(judged, TRUSTED_BELOW, 100_000)).first()[0] or 0.0
+    return trusted.agg(F.percentile_approx(judged, TRUSTED_BELOW, 100_000)).first()[0] or 0.0
+
+
+def is_kept(threshold: float) -> Column:
+    """The verdict on a document with the columns ``score`` and ``base_failed``."""
+    return ~F.col("base_failed") & (F.col("score") >= threshold)
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -172,22 +174,30 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.filter("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All trusted documents, for ``score_threshold``.  Their number grows with the labels."""
-    return docs.select("doc_id", "text").join(trusted_ids(labels), "doc_id").withColumn("trusted", F.lit(True))
-
-
 def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """All texts, with ``trusted`` for at most ``MAX_TRUSTED`` of the trusted ones, to count n-grams."""
     chosen = trusted_ids(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED).withColumn("trusted", F.lit(True))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
 
 
+def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules and the score let pass.
+
+    Every text is scored once.  The threshold is taken from the scores alone.
+    """
+    ratios = train_log_ratios(with_trust(docs, labels))
+    measures = quality_measures(docs.sparkSession, "text", ratios)
+    scored = stored(docs.select(F.struct("*").alias("row"), measures.alias("found")), "scored-documents")
+    scores = scored.select("row.doc_id", "found.score", "found.base_failed")
+    threshold = score_threshold(scores.join(trusted_ids(labels), "doc_id"))
+    return scored.select("row", "found.score", "found.base_failed").filter(is_kept(threshold)).select("row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels")
-    ratios = train_log_ratios(with_trust(docs, labels))
-    threshold = score_threshold(trusted_documents(docs, labels), ratios)
-    verdict = quality_verdict(spark, "text", ratios, threshold)
-    return docs.select("doc_id", verdict.alias("found")).select("doc_id", "found.*")
+    measures = quality_measures(spark, "text", train_log_ratios(with_trust(docs, labels)))
+    found = stored(docs.select("doc_id", measures.alias("found")).select("doc_id", "found.*"), "document-scores")
+    threshold = score_threshold(found.join(trusted_ids(labels), "doc_id"))
+    return found.select(*[name for name in found.columns if name != "score"], is_kept(threshold).alias("kept"), "score")

@@ -41,14 +41,15 @@ def test_junk_is_rejected_and_good_text_kept(spark):
     rows += [(1000, None, None), (1001, "", True), (1002, "too short", None), (1003, GOOD + " ", None), (1004, f"{GOOD} " * 10_000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, trusted boolean")
     ratios = qr.train_log_ratios(docs)
-    verdict = qr.quality_verdict(spark, "text", ratios, qr.score_threshold(docs, ratios))
-    kept = {r.doc_id for r in docs.filter(verdict["kept"]).collect()}
+    scored = docs.select("*", qr.quality_measures(spark, "text", ratios).alias("found")).select("doc_id", "trusted", "found.*")
+    threshold = qr.score_threshold(scored.filter("trusted"))
+    kept = {r.doc_id for r in scored.filter(qr.is_kept(threshold)).collect()}
     good = {i for i in range(400) if i % 4}
     # A few good texts may score below the trusted ones.
     assert kept <= good and len(good - kept) <= 6
     empty = docs.limit(0)
-    assert not qr.train_log_ratios(empty).any() and qr.score_threshold(empty, NO_RATIOS) == 0
-    assert empty.filter(qr.quality_verdict(spark, "text", NO_RATIOS, 0.0)["kept"]).count() == 0
+    assert not qr.train_log_ratios(empty).any() and qr.score_threshold(scored.limit(0)) == 0
+    assert qr.keep_good_documents(empty, spark.createDataFrame([], "doc_id long, quality int, toxic int")).count() == 0
 
 
 def test_threshold_covers_all_trusted_documents(spark, tmp_path, monkeypatch):
@@ -59,11 +60,42 @@ def test_threshold_covers_all_trusted_documents(spark, tmp_path, monkeypatch):
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     seen, threshold = [], qr.score_threshold
 
-    def counted(docs, ratios):
-        seen.append(docs.filter("trusted").count())
-        return threshold(docs, ratios)
+    def counted(trusted):
+        seen.append(trusted.count())
+        return threshold(trusted)
 
     monkeypatch.setattr(qr, "MAX_TRUSTED", 5)
     monkeypatch.setattr(qr, "score_threshold", counted)
     qr.document_quality(spark, str(tmp_path))
     assert seen == [14]
+
+
+def test_scores_and_threshold_equal_plain_ones(spark, tmp_path, monkeypatch):
+    """The ratio of two smoothed multinomials, counted and averaged text by text."""
+    rng = np.random.default_rng(4)
+    good, other = GOOD.split(), JUNK.split() + GOOD.split()
+    # Made-up texts and labels.
+    rows = [(i, " ".join(rng.choice(good if i % 3 else other, 60 + i)), "x") for i in range(90)]
+    spark.createDataFrame(rows, "doc_id long, text string, score string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(0, 90, 2)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(qr, "TRUSTED_BELOW", 0.1)
+    monkeypatch.setattr(qr, "BUCKETS", 1 << 22)  # so that no two n-grams share a bucket
+    trusted_ids = {i for i in range(0, 90, 2) if i % 3}
+
+    def grams(text):
+        words = text.lower().split()
+        pairs = list(zip(words, words[1:]))
+        return [(5.0, w) for w in words] + [(1000.0, p) for p in pairs]
+
+    raw, trusted = Counter(), Counter()
+    for i, text, _ in rows:
+        raw.update(grams(text))
+        trusted.update(grams(text) if i in trusted_ids else [])
+    scale = trusted.total() / raw.total()
+    ratio = {g: np.log((trusted[g] + g[0]) / (raw[g] * scale + g[0])) for g in raw}
+    scores = {i: np.mean([ratio[g] for g in grams(text)]) for i, text, _ in rows}
+    got = {r.doc_id: r for r in qr.document_quality(spark, str(tmp_path)).collect()}
+    assert all(abs(got[i].score - scores[i]) < 1e-9 for i in scores)
+    judged = sorted(scores[i] for i in trusted_ids if not got[i].base_failed)
+    threshold = judged[int(np.ceil(0.1 * len(judged))) - 1] if judged else 0.0
+    assert {i for i in got if got[i].kept} == {i for i in scores if not got[i].base_failed and scores[i] >= threshold - 1e-9}
