@@ -174,9 +174,11 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("best")
     chosen = stored(groups.groupBy("root").agg(best).select("best.doc_id", "best.text_hash"), "kept-documents")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    same = rows["id"].eqNullSafe(chosen["doc_id"]) & (rows["hash"] == chosen["text_hash"])
-    return rows.join(chosen, same, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
+    # Keys without NULLs, so that the join and the removal of repeats share one shuffle of the texts.
+    key = F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), F.xxhash64("text").alias("text_hash"))
+    chosen = chosen.select(key.alias("key"), "text_hash")
+    return rows.join(chosen, ["key", "text_hash"], "left_semi").dropDuplicates(["key", "text_hash"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
