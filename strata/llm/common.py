@@ -8,16 +8,38 @@ UTF-8 bytes.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import stored
 
-__all__ = ["read_table", "small_batches", "stored", "text_bytes", "utf8"]
+__all__ = ["Shared", "read_table", "small_batches", "stored", "text_bytes", "utf8"]
+
+
+class Shared:
+    """A value that is sent to every executor once and unpacked once in each task.
+
+    Spark sends objects of this package by name.  Here they carry their code with them, as the
+    executors may not have the package.
+    """
+
+    def __init__(self, spark: SparkSession, value: object) -> None:
+        self.sent, self.held = spark.sparkContext.broadcast(cloudpickle.dumps(value)), None
+
+    @property
+    def value(self) -> object:
+        if self.held is None:
+            self.held = pickle.loads(self.sent.value)
+        return self.held
+
+    def unpersist(self) -> None:
+        self.sent.unpersist()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

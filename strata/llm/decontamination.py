@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import read_table, utf8
+from strata.llm.common import Shared, read_table, stored, utf8
 
 MIN_SCORE = 0.6
 SHINGLE_WORDS = 5
@@ -70,14 +70,26 @@ class ItemIndex:
     ids: list[int]
 
 
-def build_index(items: pd.DataFrame) -> ItemIndex:
-    """Index ``items`` (item_id, question, answer as ``comparable``) that have at least one word each."""
+@dataclass
+class ItemStatistics:
+    """What a term's score depends on besides its item."""
+
+    items: int
+    mean_length: float
+    frequency: dict[bytes, int]  # items that hold each term
+
+
+def build_index(items: pd.DataFrame, statistics: ItemStatistics) -> ItemIndex:
+    """Index ``items`` (item_id, question, answer as ``comparable``) that have at least one word each.
+
+    ``statistics`` cover all items, so an item's scores do not depend on the index that holds it.
+    """
     parts = [(q.split(), a.split()) for q, a in zip(items["question"], items["answer"])]
     texts = [question + answer for question, answer in parts]
     terms = {word: n for n, word in enumerate(sorted(set().union(*texts)))}
     codes = [np.unique([terms[word] for word in words], return_counts=True) for words in texts]
-    frequency = np.bincount(np.concatenate([found for found, _ in codes]), minlength=len(terms))
-    idf = np.log1p((len(texts) - frequency + 0.5) / (frequency + 0.5))
+    frequency = np.array([statistics.frequency[word] for word in terms])
+    idf = np.log1p((statistics.items - frequency + 0.5) / (frequency + 0.5))
     lengths = np.array([len(words) for words in texts])
     blocks = []
     by_length = np.argsort(lengths, kind="stable")
@@ -89,7 +101,7 @@ def build_index(items: pd.DataFrame) -> ItemIndex:
         scores = np.zeros((len(own) + 1, len(chosen)))
         for column, item in enumerate(chosen):
             found, counts = codes[item]
-            damping = K1 * (1 - B + B * lengths[item] / lengths.mean())
+            damping = K1 * (1 - B + B * lengths[item] / statistics.mean_length)
             weights = idf[found] * counts * (K1 + 1) / (counts + damping)
             scores[rows[found], column] = weights / weights.sum()
         blocks.append(Block(int(lengths[chosen].max()), chosen, scores.max(axis=1)[rows], rows, scores))
@@ -140,22 +152,26 @@ def leaks_in(text: str | Column, items: DataFrame) -> Column:
 
     ``items`` has ``item_id``, ``question`` and ``answer``.  Items with fewer than
     ``SHINGLE_WORDS`` words are found where all their words stand in a row; items without words
-    are never found.  NULL and empty texts have no leaks.  An item listed twice is reported twice.  Term frequencies are those of the index
-    that holds the item.
+    are never found.  NULL and empty texts have no leaks.  An item listed twice is reported twice.
     """
     parts = items.select(F.col("item_id").cast("long"), comparable("question").alias("question"), comparable("answer").alias("answer"))
-    number = -(-parts.count() // ITEMS_PER_INDEX)
+    words = F.filter(F.split(F.concat_ws(" ", F.col("question").cast("string"), F.col("answer").cast("string")), r"[ \t-\r]+"), lambda w: w != "")
+    parts = stored(parts.withColumn("words", words).filter(F.size("words") > 0).withColumn("part", F.xxhash64("item_id", "question", "answer")), "test-items")
+    count, mean_length = parts.agg(F.count("*"), F.avg(F.size("words"))).first()
+    number = -(-count // ITEMS_PER_INDEX)
+    listed = parts.select((F.pmod("part", F.lit(number)) if number else F.lit(0)).alias("part"), F.explode(F.array_distinct("words")).alias("word"))
+    frequency = listed.groupBy("word").agg(F.count("*").alias("items"))
     leaks = []
     for part in range(number):
-        held = parts.filter(F.pmod(F.xxhash64(*parts.columns), F.lit(number)) == part).toPandas()
-        filled = [bool(q.split() or a.split()) for q, a in zip(held["question"], held["answer"])]
-        if any(filled):
-            index = build_index(held[filled])
-            leaks.append(_search_with(items.sparkSession.sparkContext.broadcast(index))(comparable(text)))
+        held = parts.filter(F.pmod("part", F.lit(number)) == part).select("item_id", "question", "answer").toPandas()
+        terms = frequency.join(listed.filter(F.col("part") == part).select("word").distinct(), "word").toPandas()
+        if len(held):
+            statistics = ItemStatistics(count, mean_length, dict(zip(terms["word"].str.encode("utf-8"), terms["items"])))
+            leaks.append(_search_with(Shared(items.sparkSession, build_index(held, statistics)))(comparable(text)))
     return (F.concat(*leaks) if leaks else F.array()).cast(LEAKS)
 
 
-def _search_with(shared):
+def _search_with(shared: Shared):
     @F.pandas_udf(LEAKS)
     def search_part(texts: pd.Series) -> pd.Series:
         names = ("item_id", "score", "question_overlap", "answer_overlap")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from strata.llm.common import read_table, small_batches, stored, utf8
+from strata.llm.common import Shared, read_table, small_batches, stored, utf8
 from strata.llm.markov import Model, cut, expected_counts, forward
 
 STATES = 4
@@ -121,7 +121,7 @@ def encode(text: bytes, symbols: Symbols) -> tuple[list[bytes], np.ndarray]:
 
 def encoded_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The symbols of every text as 32-bit numbers, stored for the training steps to read."""
-    symbols = texts.sparkSession.sparkContext.broadcast(vocabulary.symbols)
+    symbols = Shared(texts.sparkSession, vocabulary.symbols)
 
     @F.pandas_udf(BinaryType())
     def codes(batch: pd.Series) -> pd.Series:
@@ -146,7 +146,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = STATES, steps:
     average = (vocabulary.counts + 1) / (vocabulary.counts + 1).sum()
     model = first_model(vocabulary, states)
     for _ in range(steps):
-        shared = spark.sparkContext.broadcast(model)
+        shared = Shared(spark, model)
 
         def count(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             # Rows: one for each symbol, then the moves from each state, then the first states.
@@ -179,7 +179,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
     """
     spark = docs.sparkSession
     total = np.log10(vocabulary.tokens + vocabulary.types + 1)
-    shared = spark.sparkContext.broadcast((vocabulary, model))
+    shared = Shared(spark, (vocabulary, model))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, model = shared.value

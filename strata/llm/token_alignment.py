@@ -36,7 +36,7 @@ from strata.llm.common import read_table, small_batches, stored, utf8
 #: Splits a text before byte pairs are merged.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_SPACE = "▁"
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 
 ALIGNED = (
     "block long, doc_id string, n_a long, n_b long, n_groups long, groups_sha256 string,"

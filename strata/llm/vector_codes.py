@@ -6,8 +6,8 @@ entry moves to the mean of its parts.
 
 The nearest entry is found as in LAESA.  The distances from each part to a few fixed pivots are
 computed once and stored.  Each round needs only the distances from the pivots to the entries.  The
-difference of the two is a lower bound of the distance from part to entry.  Entries are tried in
-the order of their bounds, and those whose bound exceeds the best distance are never evaluated.
+difference of the two is a lower bound of the distance from part to entry.  Entries with the lowest
+bounds are tried first, and those whose bound exceeds the best distance are never evaluated.
 Distances that decide are exact integers, so results do not depend on rounding.
 
 - Vectors that are NULL or hold NULL, infinite or not-a-number components are left out.
@@ -36,7 +36,7 @@ SCALE = 1024
 LARGEST = 16_384 * SCALE
 #: Distances to so many pivots are kept for each part.
 PIVOTS = 8
-#: Entries tried one by one, in the order of their bounds, before the rest is tried at once.
+#: Entries with the lowest bounds, which are tried before the rest.
 TRIED_FIRST = 3
 
 CODED = "id string, label string, code string, error long"
@@ -88,30 +88,30 @@ def nearest_entries(points: np.ndarray, to_pivots: np.ndarray, entries: np.ndarr
     ``to_pivots`` holds the distances from the points to the ``pivots``.
     """
     from_entries = distances(entries, pivots)
-    bounds = np.zeros((len(points), len(entries)), np.float32)
+    bounds = np.zeros((len(entries), len(points)), np.float32)
     for n in range(len(pivots)):
-        np.maximum(bounds, np.abs(to_pivots[:, n, None] - from_entries[None, :, n]), out=bounds)
+        np.maximum(bounds, np.abs(from_entries[:, n, None] - to_pivots[None, :, n]), out=bounds)
     # Rounding must not make a bound larger than the distance.
     bounds -= np.float32(1e-6) * (to_pivots.max(initial=0) + from_entries.max(initial=0))
 
     best, least = np.zeros(len(points), np.int64), np.full(len(points), np.iinfo(np.int64).max)
+    reach = np.full(len(points), np.inf, np.float32)
+
+    def evaluate(point: np.ndarray, entry: np.ndarray | int) -> None:
+        apart = points[point] - entries[entry]
+        error = np.einsum("ij,ij->i", apart, apart)
+        better = (error < least[point]) | ((error == least[point]) & (entry < best[point]))
+        point = point[better]
+        best[point], least[point] = entry if np.isscalar(entry) else entry[better], error[better]
+        reach[point] = np.sqrt(least[point]) * (1 + 1e-6)
+
     every = np.arange(len(points))
     for _ in range(min(TRIED_FIRST, len(entries))):
-        tried = bounds.argmin(axis=1)
-        error = ((points - entries[tried]) ** 2).sum(axis=1)
-        better = (error < least) | ((error == least) & (tried < best))
-        best, least = np.where(better, tried, best), np.where(better, error, least)
-        bounds[every, tried] = np.inf
-    # The margin covers the rounding of the root.
-    point, entry = np.nonzero(bounds <= (np.sqrt(least) * (1 + 1e-6)).astype(np.float32)[:, None])
-    if len(point):
-        error = ((points[point] - entries[entry]) ** 2).sum(axis=1)
-        order = np.lexsort((entry, error, point))
-        point, entry, error = point[order], entry[order], error[order]
-        first = np.flatnonzero(np.diff(point, prepend=-1))
-        point, entry, error = point[first], entry[first], error[first]
-        better = (error < least[point]) | ((error == least[point]) & (entry < best[point]))
-        best[point[better]], least[point[better]] = entry[better], error[better]
+        lowest = bounds.argmin(axis=0)
+        evaluate(every, lowest)
+        bounds[lowest, every] = np.inf
+    for entry in range(len(entries)):
+        evaluate(np.flatnonzero(bounds[entry] <= reach), entry)
     return best, least
 
 
