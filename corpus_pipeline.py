@@ -19,10 +19,7 @@ SHARD_BYTES = 1 << 28
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are short, repetitive or unlike trusted text."""
-    labels = read_table(spark, folder, "labels")
-    ratios = quality_ratio.train_log_ratios(quality_ratio.with_trust(docs, labels))
-    threshold = quality_ratio.score_threshold(quality_ratio.trusted_documents(docs, labels), ratios)
-    return docs.filter(quality_ratio.quality_verdict(spark, "text", ratios, threshold)["kept"])
+    return quality_ratio.keep_good_documents(docs, read_table(spark, folder, "labels"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
