@@ -177,7 +177,8 @@ def _search_with(shared: Shared):
         names = ("item_id", "score", "question_overlap", "answer_overlap")
         return pd.Series([[dict(zip(names, leak)) for leak in search(text, shared.value)] for text in texts])
 
-    return search_part
+    # Otherwise Spark searches every text once more, to leave out texts without leaks early.
+    return search_part.asNondeterministic()
 
 
 def question_and_answer(benchmark: DataFrame) -> DataFrame:
