@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from strata.functions.dates import utc_month_text
 from strata.operators.aggregates import dedup_by_key, latest_per_key
 from strata.operators.joins import KeyLookup, join_resolve_keys, null_safe_condition
-from strata.operators.quality import PRODUCT_RULES, expect_or_drop, rule_passes
+from strata.operators.quality import PRODUCT_RULES, expect_or_drop, expectation_report, quarantine
 from strata.operators.scd import scd1_apply, scd2_history
 from strata.operators.upsert import upsert_rows
 from strata.plans.history import declare_history, history_table, rebuild_history
@@ -23,11 +23,13 @@ from strata.session import stored
 from strata.sources.partitions import partitioned_table, replace_partitions, snapshot
 from strata.sources.tables import (
     Warehouse,
+    append_batch,
+    make_folder,
     owned_table_exists,
     publish,
     register_stream_table,
 )
-from strata.streaming.runner import start_available
+from strata.streaming.runner import await_all, start_available
 
 CUSTOMER_KEY = "customer_id"
 CUSTOMER_SK = "DimCustomerKey"
@@ -51,7 +53,14 @@ FACT_SURVIVOR_ORDER = ["landed_at", "total_amount", "source_file", "order_date",
 
 DIM_CUSTOMERS = "gold.dimcustomers"
 DIM_PRODUCTS = "gold.dimproducts"
+SILVER_PRODUCTS = "silver.products_silver"
 PRODUCT_STAGE = "gold.dimproducts_stage"
+PRODUCT_QUARANTINE = "quality.products_quarantine"
+PRODUCT_EXPECTATIONS = "quality.products_expectations"
+PRODUCT_RUN_LOG = "quality.products_run_log"
+PRODUCT_CHANGES = "product_changes"
+RUN_LOG_COLUMNS = "run int, rule string, checked_rows long, failed_rows long, stage_rows long, quarantine_rows long, history_rows long"
+SILVER_ORDERS = "silver.orders_silver"
 FACT_ORDERS = "gold.factorders"
 
 
@@ -90,6 +99,7 @@ def load_customer_dimension(
 
 # ---------------------------------------------------------------- customers (type 2)
 
+SILVER_CUSTOMERS = "silver.customers_silver"
 CUSTOMER_HISTORY = "gold.dimcustomers_history"
 CUSTOMER_CHANGES = "customer_changes"
 # One change per customer and update time: the latest landed, then by file and values.
@@ -107,11 +117,11 @@ def apply_customer_changes(spark: SparkSession, wh: Warehouse, batch: DataFrame)
     rebuild_history(spark, wh, CUSTOMER_HISTORY, batch, log, CUSTOMER_KEY, customer_history)
 
 
-def start_customer_history(spark: SparkSession, wh: Warehouse, silver_schema: StructType) -> StreamingQuery:
+def start_customer_history(spark: SparkSession, wh: Warehouse, **options: object) -> StreamingQuery:
     """Keep the customer history current from the streaming view ``customer_changes``."""
-    empty = spark.createDataFrame([], silver_schema)
+    empty = spark.createDataFrame([], spark.read.table(SILVER_CUSTOMERS).schema)
     declare_history(spark, wh, CUSTOMER_HISTORY, customer_history(empty).schema)
-    spark.readStream.schema(silver_schema).parquet(wh.table_dir("silver", "customers_silver")).createOrReplaceTempView(CUSTOMER_CHANGES)
+    spark.readStream.options(**options).table(SILVER_CUSTOMERS).createOrReplaceTempView(CUSTOMER_CHANGES)
     writer = spark.table(CUSTOMER_CHANGES).select(CUSTOMER_KEY).writeStream.foreachBatch(
         lambda df, _batch_id: apply_customer_changes(spark, wh, df)
     )
@@ -143,29 +153,37 @@ def history_schema(stage_schema: StructType) -> StructType:
     )
 
 
-def start_product_stage(spark: SparkSession, wh: Warehouse, silver_schema: StructType) -> StreamingQuery:
-    """Validate the silver product stream into the append-only stage table.
+def validate_products(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Store one micro-batch of silver products, and how many of its rows fail each rule.
 
-    Per-batch counts of failing rows are published as observed metrics
-    (``query.lastProgress['observedMetrics']['product_rules']``).
+    Rows that pass all rules go to the stage, the others to the quarantine, with the names of the
+    failed rules.  A replayed batch changes none of the tables.
     """
-    source = spark.readStream.schema(silver_schema).parquet(wh.table_dir("silver", "products_silver"))
-    observed = source.observe(
-        "product_rules",
-        F.count(F.lit(1)).alias("checked_rows"),
-        *[F.count_if(~rule_passes(p)).alias(f"{n}_failed") for n, p in sorted(PRODUCT_RULES.items())],
-    )
-    writer = (
-        validated_products(observed)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", wh.table_dir("gold", "dimproducts_stage"))
+    append_batch(spark, validated_products(batch), wh.table_dir("gold", "dimproducts_stage"), batch_id)
+    append_batch(spark, quarantine(batch, PRODUCT_RULES), wh.table_dir("quality", "products_quarantine"), batch_id)
+    counts = expectation_report(batch, PRODUCT_RULES).withColumn("batch", F.lit(batch_id).cast("long"))
+    append_batch(spark, counts, wh.table_dir("quality", "products_expectations"), batch_id)
+
+
+def start_product_stage(spark: SparkSession, wh: Warehouse, **options: object) -> StreamingQuery:
+    """Validate what is new in the table ``silver.products_silver``.
+
+    ``options`` are those of Spark's file stream, such as ``maxFilesPerTrigger``.
+    """
+    writer = spark.readStream.options(**options).table(SILVER_PRODUCTS).writeStream.foreachBatch(
+        lambda batch, batch_id: validate_products(spark, wh, batch, batch_id)
     )
     return start_available(writer, wh.checkpoint("gold_dimproducts_stage"))
 
 
-def register_product_stage(spark: SparkSession, wh: Warehouse, schema: StructType) -> str:
-    register_stream_table(spark, PRODUCT_STAGE, wh.table_dir("gold", "dimproducts_stage"), schema=schema)
+def register_product_stage(spark: SparkSession, wh: Warehouse) -> str:
+    """Name the stage, the quarantine and the expectation results in the catalog."""
+    silver = spark.createDataFrame([], spark.read.table(SILVER_PRODUCTS).schema)
+    report = expectation_report(silver, PRODUCT_RULES).withColumn("batch", F.lit(0).cast("long"))
+    for name, rows in ((PRODUCT_STAGE, silver), (PRODUCT_QUARANTINE, quarantine(silver, PRODUCT_RULES)), (PRODUCT_EXPECTATIONS, report)):
+        folder = wh.table_dir(*name.split("."))
+        make_folder(spark, folder)
+        register_stream_table(spark, name, folder, StructType([StructField(f.name, f.dataType) for f in rows.schema.fields]))
     return PRODUCT_STAGE
 
 
@@ -176,20 +194,55 @@ def declare_product_dimension(spark: SparkSession, wh: Warehouse, stage_schema:
 
 def apply_product_changes(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> None:
     """Rebuild the history of the products in ``batch`` from the stage, their full change log."""
-    stage = spark.read.parquet(wh.table_dir("gold", "dimproducts_stage"))
-    rebuild_history(spark, wh, DIM_PRODUCTS, batch, stage, PRODUCT_KEY, product_history)
+    spark.catalog.refreshTable(PRODUCT_STAGE)
+    rebuild_history(spark, wh, DIM_PRODUCTS, batch, spark.read.table(PRODUCT_STAGE), PRODUCT_KEY, product_history)
+
 
+def start_product_history(spark: SparkSession, wh: Warehouse, **options: object) -> StreamingQuery:
+    """Keep ``gold.dimproducts`` current from the stage, one rebuild per batch.
 
-def start_product_history(spark: SparkSession, wh: Warehouse, stage_schema: StructType) -> StreamingQuery:
-    """Keep ``gold.dimproducts`` current from the stage stream, one rebuild per batch."""
-    declare_product_dimension(spark, wh, stage_schema)
-    source = spark.readStream.schema(stage_schema).parquet(wh.table_dir("gold", "dimproducts_stage"))
-    writer = source.select(PRODUCT_KEY).writeStream.foreachBatch(
+    The changes are read through the streaming view ``product_changes``.
+    """
+    declare_product_dimension(spark, wh, spark.read.table(PRODUCT_STAGE).schema)
+    spark.readStream.options(**options).table(PRODUCT_STAGE).createOrReplaceTempView(PRODUCT_CHANGES)
+    writer = spark.table(PRODUCT_CHANGES).select(PRODUCT_KEY).writeStream.foreachBatch(
         lambda df, _batch_id: apply_product_changes(spark, wh, df)
     )
     return start_available(writer, wh.checkpoint("gold_dimproducts"))
 
 
+def run_products(spark: SparkSession, wh: Warehouse) -> None:
+    """Validate new products, update their history and log the run.
+
+    The log lists for each rule how many rows this run checked and how many of them failed, and
+    the sizes of the tables after it.  What a stopped run has processed counts for the next one
+    that completes.
+    """
+    register_product_stage(spark, wh)
+    await_all([start_product_stage(spark, wh)])
+    register_product_stage(spark, wh)
+    await_all([start_product_history(spark, wh)])
+
+    folder = wh.table_dir("quality", "products_run_log")
+    make_folder(spark, folder)
+    register_stream_table(spark, PRODUCT_RUN_LOG, folder, StructType.fromDDL(RUN_LOG_COLUMNS))
+    log = spark.read.table(PRODUCT_RUN_LOG)
+    run = (log.agg(F.max("run")).first()[0] or 0) + 1
+    before = log.groupBy("rule").agg(F.sum("checked_rows").alias("checked"), F.sum("failed_rows").alias("failed"))
+    rules = spark.createDataFrame([(rule,) for rule in sorted(PRODUCT_RULES)], "rule string")
+    total = spark.read.table(PRODUCT_EXPECTATIONS).groupBy("rule").agg(F.sum("checked_rows").alias("all_checked"), F.sum("failed_rows").alias("all_failed"))
+    sizes = [spark.read.table(PRODUCT_STAGE), spark.read.table(PRODUCT_QUARANTINE), history_table(spark, wh, DIM_PRODUCTS)]
+    rows = rules.join(total, "rule", "left").join(before, "rule", "left").fillna(0).select(
+        F.lit(run).alias("run"),
+        "rule",
+        (F.col("all_checked") - F.col("checked")).alias("checked_rows"),
+        (F.col("all_failed") - F.col("failed")).alias("failed_rows"),
+        *[F.lit(rows.count()).cast("long").alias(name) for rows, name in zip(sizes, ("stage_rows", "quarantine_rows", "history_rows"))],
+    )
+    append_batch(spark, rows.coalesce(1), folder, run)
+    spark.catalog.refreshTable(PRODUCT_RUN_LOG)
+
+
 # ---------------------------------------------------------------- fact
 
 def product_keys(history: DataFrame) -> DataFrame:
@@ -281,9 +334,7 @@ def fill_fact_keys(spark: SparkSession, wh: Warehouse, dim_customers: DataFrame,
     upsert_fact(spark, wh, filled.select(*fact.columns))
 
 
-def start_fact_stream(
-    spark: SparkSession, wh: Warehouse, silver_schema: StructType
-) -> StreamingQuery:
+def start_fact_stream(spark: SparkSession, wh: Warehouse, **options: object) -> StreamingQuery:
     """Upsert each micro-batch of silver orders into the fact."""
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
@@ -291,5 +342,5 @@ def start_fact_stream(
             spark, wh, batch, spark.read.table(DIM_CUSTOMERS), history_table(spark, wh, DIM_PRODUCTS)
         )
 
-    source = spark.readStream.schema(silver_schema).parquet(wh.table_dir("silver", "orders_silver"))
+    source = spark.readStream.options(**options).table(SILVER_ORDERS)
     return start_available(source.writeStream.foreachBatch(apply), wh.checkpoint("gold_factorders"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.session import stored
-from strata.sources.partitions import partitioned_table, replace_partitions, snapshot
+from strata.sources.partitions import partition_folders, partitioned_table, replace_partitions, snapshot
 from strata.sources.tables import Warehouse
 
 BUCKET = "key_bucket"
@@ -50,7 +50,13 @@ def rebuild_history(
     key: str,
     history: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Replace the history of all keys in ``batch`` by the one computed from ``log``."""
+    """Replace the history of all keys in ``batch`` by the one computed from ``log``.
+
+    An empty table takes the history of the whole log at once.
+    """
+    if not partition_folders(spark, _root(wh, name), BUCKET):
+        replace_partitions(spark, _bucketed(history(log), key), None, name, _root(wh, name), BUCKET)
+        return
     keys = _bucketed(stored(batch.select(key).filter(F.col(key).isNotNull()).distinct(), "changed-keys"), key)
     touched = sorted(row[0] for row in keys.select(BUCKET).distinct().collect())
     if not touched:

@@ -72,12 +72,8 @@ def start_customer_dimension(spark: SparkSession, wh: Warehouse, load_time: Colu
 
 def run_gold(spark: SparkSession, wh: Warehouse, load_time: Column) -> list[str]:
     await_all([start_customer_dimension(spark, wh, load_time)])
-    silver_products = _silver_schema(spark, wh, "products_silver")
-    await_all([gold.start_product_stage(spark, wh, silver_products)])
-    gold.register_product_stage(spark, wh, silver_products)
-    stage_schema = spark.read.table(gold.PRODUCT_STAGE).schema
-    await_all([gold.start_product_history(spark, wh, stage_schema)])
-    await_all([gold.start_fact_stream(spark, wh, _silver_schema(spark, wh, "orders_silver"))])
+    gold.run_products(spark, wh)
+    await_all([gold.start_fact_stream(spark, wh)])
     # Orders may have arrived before their customer or product.
     gold.fill_fact_keys(spark, wh, spark.read.table(gold.DIM_CUSTOMERS), history_table(spark, wh, gold.DIM_PRODUCTS))
     return [gold.DIM_CUSTOMERS, gold.PRODUCT_STAGE, gold.DIM_PRODUCTS, gold.FACT_ORDERS]

@@ -6,7 +6,9 @@ contents.  Each micro-batch reads its files and writes them to bronze with the t
 - Files that agree on their types are read together.  A column that some of them lack reads
   NULL for their rows.
 - A column that some files send with another type is cast to the tracked one.  Values that do
-  not fit become NULL and are kept, as text, in the JSON column ``_rescued_data``.
+  not fit, or would change, become NULL and are kept, as text, in the JSON column
+  ``_rescued_data``.
+- Column names match regardless of case, and keep the spelling of the tracked schema.
 - Columns seen for the first time extend the tracked schema.
 
 A micro-batch is written to a hidden folder and then renamed to ``b<batch id>``.  If that folder
@@ -25,10 +27,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from strata.sources.schema_tracking import RESCUE_COLUMN, extend_schema, load_schema, source_order, track_schema
-from strata.sources.tables import Warehouse, move_folder, path_exists, register_stream_table
+from strata.sources.tables import Warehouse, append_batch, path_exists, register_stream_table
 from strata.streaming.runner import start_available
 
 #: The paths of one micro-batch pass through the driver, so their number is bounded.
@@ -46,16 +48,23 @@ class Dataset:
 
 
 def conform(df: DataFrame, tracked: StructType) -> DataFrame:
-    """Cast ``df`` to the tracked schema; values that fail the cast go to ``_rescued_data``."""
-    have = {f.name: f.dataType for f in df.schema.fields}
+    """Cast ``df`` to the tracked schema; values that the cast can't keep go to ``_rescued_data``.
+
+    Text may be written in several ways, such as 7.0 and 7.00, so it only has to be readable.
+    Other values must be the same after casting them back.
+    """
+    have = {f.name.lower(): f.dataType for f in df.schema.fields}
     cols, failed = [], []
     for f in tracked.fields:
-        if f.name not in have:
+        sent = have.get(f.name.lower())
+        if sent is None:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif have[f.name] == f.dataType:
-            cols.append(F.col(f.name))
+        elif sent == f.dataType:
+            cols.append(F.col(f.name).alias(f.name))
         else:
             cast = F.col(f.name).try_cast(f.dataType)
+            if not isinstance(sent, StringType):
+                cast = F.when(cast.try_cast(sent).eqNullSafe(F.col(f.name)), cast)
             cols.append(cast.alias(f.name))
             failed.append(F.when(F.col(f.name).isNotNull() & cast.isNull(), F.col(f.name).cast("string")).alias(f.name))
     rescued = F.to_json(F.struct(*failed)) if failed else F.lit("{}")
@@ -63,8 +72,8 @@ def conform(df: DataFrame, tracked: StructType) -> DataFrame:
 
 
 def _agree(a: StructType, b: StructType) -> bool:
-    types = {f.name: f.dataType for f in a.fields}
-    return all(types.get(f.name, f.dataType) == f.dataType for f in b.fields)
+    types = {f.name.lower(): f.dataType for f in a.fields}
+    return all(types.get(f.name.lower(), f.dataType) == f.dataType for f in b.fields)
 
 
 def agreeing_files(spark: SparkSession, paths: list[str], fmt: str) -> list[tuple[StructType, list[str]]]:
@@ -99,9 +108,7 @@ def land_files(spark: SparkSession, ds: Dataset, wh: Warehouse, paths: list[str]
     tracked = track_schema(spark, wh.schema_dir(ds.name), source_order(newest, [schema for schema, _ in groups]))
     tables = [conform(spark.read.schema(schema).format(ds.fmt).load(files), tracked) for schema, files in groups]
     rows = reduce(DataFrame.unionAll, tables)
-    hidden = f"{wh.table_dir('bronze', ds.name)}/_b{batch_id:010d}"
-    rows.write.mode("overwrite").parquet(hidden)
-    move_folder(spark, hidden, target)
+    append_batch(spark, rows, wh.table_dir("bronze", ds.name), batch_id)
 
 
 def start_ingest(spark: SparkSession, ds: Dataset, wh: Warehouse) -> StreamingQuery:

@@ -3,7 +3,8 @@
 The schema of a dataset is kept as versioned JSON text under the dataset's schema folder.
 Ingestion compares it with the new files of each batch only; files that have landed are never
 inspected again.  New source columns are added at their source position; existing columns keep
-their type, so earlier bronze files (read by column name) never need rewriting.
+their type, so earlier bronze files (read by column name) never need rewriting.  Names that
+differ only in case are one column.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ def source_order(newest: StructType, seen: Sequence[StructType]) -> StructType:
     merged = None
     for schema in seen:
         merged = extend_schema(merged, schema)
-    types = {f.name: f.dataType for f in merged.fields}
-    ordered = StructType([StructField(f.name, types[f.name], True) for f in newest.fields])
+    types = {f.name.lower(): f.dataType for f in merged.fields}
+    ordered = StructType([StructField(f.name, types[f.name.lower()], True) for f in newest.fields])
     return extend_schema(ordered, merged)
 
 
@@ -59,11 +60,11 @@ def extend_schema(tracked: StructType | None, seen: StructType) -> StructType:
         return StructType([StructField(f.name, f.dataType, True) for f in seen.fields])
     fields = list(tracked.fields)
     for i, f in enumerate(seen.fields):
-        if any(t.name == f.name for t in fields):
+        if any(t.name.lower() == f.name.lower() for t in fields):
             continue
         at = 0
         for prev in reversed(seen.fields[:i]):
-            idx = next((j for j, t in enumerate(fields) if t.name == prev.name), None)
+            idx = next((j for j, t in enumerate(fields) if t.name.lower() == prev.name.lower()), None)
             if idx is not None:
                 at = idx + 1
                 break

@@ -6,9 +6,9 @@ therefore written to a new version folder ``<root>/v<NNNNNNNN>`` and the catalog
 repointed to it only after the write has committed (``_SUCCESS`` exists).  A new session
 re-attaches the highest committed version.  This assumes one writer per table.
 
-Append-only tables (bronze, silver, the product stage) live in one folder each.  Silver and
-the stage are written by a stream sink, whose log hides files of an uncommitted micro-batch;
-bronze adds each micro-batch as a whole folder.
+Append-only tables (bronze, silver, the product stage) live in one folder each.  Silver is
+written by a stream sink, whose log hides files of an uncommitted micro-batch; the others add each
+micro-batch as a whole folder.
 """
 
 from __future__ import annotations
@@ -75,6 +75,19 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"{source} could not be renamed to {target}")
 
 
+def append_batch(spark: SparkSession, rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Add the rows of one micro-batch to a table, as the folder ``b<batch id>``.
+
+    A batch that is there already is complete and stays as it is, so replays add nothing.
+    """
+    target = f"{folder}/b{batch_id:010d}"
+    if path_exists(spark, target):
+        return
+    hidden = f"{folder}/_b{batch_id:010d}"
+    rows.write.mode("overwrite").parquet(hidden)
+    move_folder(spark, hidden, target)
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strata.plans import gold
 from strata.plans.warehouse import landed_datasets, run_bronze, run_silver, run_warehouse
 from strata.session import new_run_root
+from strata.sources import partitions
 from strata.sources.ingest import Dataset, agreeing_files, land_files
 from strata.sources.partitions import partition_folders
 from strata.sources.schema_tracking import load_schema
@@ -123,3 +124,78 @@ def test_warehouse_fills_keys_that_arrive_after_their_orders(spark, landing):
     assert sorted(keys()) == ["O1", "O2", "O3"]
     run_warehouse(spark, wh, datasets, when)
     assert months() == after
+
+
+def test_no_value_changes_without_a_rescue(spark, landing):
+    """Whole amounts first; later ones with fractions do not fit the tracked type."""
+    root, put = landing
+    wh, ds = Warehouse(new_run_root(spark, "wh")), orders_in(spark, root)
+    put("a", [order(1, amount=7.0)], ORDER, lambda df: df.withColumn("total_amount", F.col("total_amount").cast("int")))
+    run_bronze(spark, wh, [ds])
+    put("b", [order(2, amount=7.75), order(3, amount=8.0), order(4, amount=1e12), order(5, amount=None)], ORDER)
+    run_bronze(spark, wh, [ds])
+    rows = {r.order_id: (r.total_amount, r._rescued_data) for r in spark.read.table("bronze.orders").collect()}
+    assert rows == {
+        "O1": (7, None),
+        "O2": (None, '{"total_amount":"7.75"}'),
+        "O3": (8, None),
+        "O4": (None, '{"total_amount":"1.0E12"}'),
+        "O5": (None, None),
+    }
+
+
+def test_column_names_match_regardless_of_case(spark, landing):
+    root, put = landing
+    wh, ds = Warehouse(new_run_root(spark, "wh")), orders_in(spark, root)
+    put("a", [order(1)], ORDER)
+    run_bronze(spark, wh, [ds])
+    put("b", [order(2, amount=6.0)], ORDER, lambda df: df.withColumnRenamed("total_amount", "Total_Amount"))
+    run_bronze(spark, wh, [ds])
+    put("c", [order(3, amount=7.0)], ORDER)
+    put("d", [order(4, amount=8.0)], ORDER, lambda df: df.withColumnRenamed("total_amount", "TOTAL_AMOUNT"))
+    run_bronze(spark, wh, [ds])
+    bronze = spark.read.table("bronze.orders")
+    assert {r.order_id: r.total_amount for r in bronze.collect()} == {"O1": 5.0, "O2": 6.0, "O3": 7.0, "O4": 8.0}
+    assert bronze.columns[:-1] == [part.split()[0] for part in ORDER.split(", ")]
+
+
+def test_table_stays_readable_wherever_a_change_stops(spark, monkeypatch):
+    """Stop before and after every step that creates or moves a folder, read, and run again."""
+    root = new_run_root(spark, "parts")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string")
+    second = spark.createDataFrame([(3, "b"), (4, "c")], "n int, part string")
+    steps = {name: getattr(partitions, name) for name in ("make_folder", "move_folder")}
+
+    def values(table):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")  # as in a new session
+        return sorted(r.n for r in partitions.snapshot(spark, table, f"{root}/{table}", "part").collect())
+
+    for stop in range(12):
+        table, left = f"gold.parts{stop}", [stop]
+        partitions.replace_partitions(spark, first, ["a", "b"], table, f"{root}/{table}", "part")
+
+        def stopping(step):
+            def run(*args):
+                for action in (lambda: None, lambda: step(*args)):
+                    action()
+                    left[0] -= 1
+                    if left[0] < 0:
+                        raise InterruptedError
+
+            return run
+
+        for name, step in steps.items():
+            monkeypatch.setattr(partitions, name, stopping(step))
+        try:
+            partitions.replace_partitions(spark, second, ["b", "c"], table, f"{root}/{table}", "part")
+            finished = True
+        except InterruptedError:
+            finished = False
+        for name, step in steps.items():
+            monkeypatch.setattr(partitions, name, step)
+        assert set(values(table)) in ({1, 2}, {1, 3}, {1, 3, 4})
+        partitions.replace_partitions(spark, second, ["b", "c"], table, f"{root}/{table}", "part")
+        assert values(table) == [1, 3, 4]
+        if finished:
+            return
+    raise AssertionError("the change never finished")
