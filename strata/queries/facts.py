@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from strata.operators.scd import current_versions
 from strata.operators.versions import join_valid_version
 from strata.plans.gold import (
     CUSTOMER_SK,
+    DIM_CUSTOMERS,
     FACT_GRAIN,
     PRODUCT_SK,
     customer_history,
@@ -22,15 +24,18 @@ from strata.plans.gold import (
     fact_rows,
     fact_table,
     fill_fact_keys,
+    load_customer_dimension,
     load_fact,
     product_history,
     resolve_fact_keys,
     validated_products,
 )
+from strata.plans.star_totals import star_totals, update_totals
 from strata.plans.warehouse import landed_datasets, run_bronze, run_silver
 from strata.queries.common import (
     FACT_FIRST_LOAD_CUTOFF,
     FIRST_LOAD_TIME,
+    SECOND_LOAD_TIME,
     initial_customer_dimension,
     instant,
     loaded_customer_dimension,
@@ -78,6 +83,24 @@ def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_fact(spark, wh, orders.filter(~early), *dimensions)
 
 
+def star_revenue_kept_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard totals as they stand after each of three loads, corrected by what a load changes."""
+    wh = Warehouse(new_run_root(spark, "star_totals"))
+    after_runs, since = [], None
+    for run, until in enumerate((FIRST_LOAD_TIME, FACT_FIRST_LOAD_CUTOFF, None), 1):
+        landed = F.lit(True) if until is None else F.col("landed_at") < instant(until)
+        new = landed if since is None else landed & (F.col("landed_at") >= instant(since))
+        load_customer_dimension(spark, wh, silver_customers(spark, data_dir).filter(new), instant(until or SECOND_LOAD_TIME))
+        customers = spark.read.table(DIM_CUSTOMERS)
+        history = product_history(validated_products(silver_products(spark, data_dir).filter(landed)))
+        products = stored(current_versions(history), "current-products")
+        load_fact(spark, wh, silver_orders(spark, data_dir).filter(new), customers, products)
+        update_totals(spark, wh, customers, products)
+        after_runs.append(star_totals(spark, wh).select(F.lit(run).alias("run"), "*"))
+        since = until
+    return reduce(DataFrame.unionAll, after_runs)
+
+
 def fact_orders_fill_late_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all orders against the early dimensions, then fill in keys that arrive later.
 

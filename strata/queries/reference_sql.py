@@ -298,6 +298,34 @@ SELECT grouping(year) = 1 AS all_years, grouping(state) = 1 AS all_states, group
 FROM ({_STAR}) GROUP BY CUBE (year, state, category)
 """
 
+# Three loads; each total is computed anew from all rows landed by then.  A customer's state is that
+# of the latest load that holds the customer.
+STAR_REVENUE_KEPT_CURRENT = f"""
+WITH loads AS (
+  SELECT * FROM (VALUES
+    (1, TIMESTAMPTZ '1900-01-01 00:00:00+00', TIMESTAMPTZ '2023-01-01 00:00:00+00'),
+    (2, TIMESTAMPTZ '2023-01-01 00:00:00+00', TIMESTAMPTZ '2024-01-01 00:00:00+00'),
+    (3, TIMESTAMPTZ '2024-01-01 00:00:00+00', TIMESTAMPTZ '2200-01-01 00:00:00+00')) AS t (run, since, until)),
+fact AS (
+  SELECT run, s.*, row_number() OVER (PARTITION BY run, order_id, customer_id, product_id ORDER BY
+      landed_at DESC, total_amount DESC NULLS LAST, source_file DESC, order_date DESC NULLS LAST, channel DESC NULLS LAST) AS rn
+  FROM loads JOIN ({SILVER_ORDERS_WITH_YEAR}) s ON landed_at < until),
+states AS (
+  SELECT r.run, c.customer_id, c.state, row_number() OVER (PARTITION BY r.run, c.customer_id ORDER BY b.run DESC,
+      updated_at DESC NULLS LAST, landed_at DESC, source_file DESC,
+      email DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST, full_name DESC NULLS LAST) AS rn
+  FROM loads r JOIN loads b ON b.run <= r.run JOIN ({SILVER_CUSTOMERS}) c ON c.landed_at >= b.since AND c.landed_at < b.until),
+categories AS (
+  SELECT run, product_id, category, row_number() OVER (PARTITION BY run, product_id ORDER BY updated_at DESC, landed_at DESC,
+      source_file DESC, product_name DESC, brand DESC NULLS LAST, category DESC NULLS LAST, price DESC NULLS LAST) AS rn
+  FROM loads JOIN raw_products ON landed_at < until
+  WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND updated_at IS NOT NULL)
+SELECT f.run, f.year, s.state, c.category, count(*) AS order_lines, sum(f.total_amount) AS revenue
+FROM fact f LEFT JOIN states s ON s.run = f.run AND s.customer_id = f.customer_id AND s.rn = 1
+LEFT JOIN categories c ON c.run = f.run AND c.product_id = f.product_id AND c.rn = 1
+WHERE f.rn = 1 GROUP BY 1, 2, 3, 4
+"""
+
 STAR_REVENUE_BY_YEAR_DOMAIN_BRAND = f"""
 SELECT year, domains, brand, count(*) AS order_lines, sum(total_amount) AS revenue
 FROM ({_STAR}) WHERE year IS NOT NULL AND DimCustomerKey IS NOT NULL AND DimProductKey IS NOT NULL GROUP BY 1, 2, 3

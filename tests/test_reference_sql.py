@@ -33,6 +33,7 @@ CASES = [
     ("fact_orders_point_in_time", facts.fact_orders_point_in_time, ref.FACT_ORDERS_POINT_IN_TIME),
     ("star_revenue_at_order_time", facts.star_revenue_at_order_time, ref.STAR_REVENUE_AT_ORDER_TIME),
     ("star_revenue_cube", facts.star_revenue_cube, ref.STAR_REVENUE_CUBE),
+    ("star_revenue_kept_current", facts.star_revenue_kept_current, ref.STAR_REVENUE_KEPT_CURRENT),
     ("star_revenue_by_year_domain_brand", facts.star_revenue_by_year_domain_brand, ref.STAR_REVENUE_BY_YEAR_DOMAIN_BRAND),
     ("revenue_by_region", facts.revenue_by_region, ref.REVENUE_BY_REGION),
     ("customer_order_summary", facts.customer_order_summary, ref.CUSTOMER_ORDER_SUMMARY),
