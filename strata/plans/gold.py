@@ -7,6 +7,8 @@ upsert by whether the table exists, publish a new version and register it by nam
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -303,6 +305,16 @@ def upsert_fact(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> None:
     replace_partitions(spark, source.select(*columns, FACT_PARTITION), months, FACT_ORDERS, root, FACT_PARTITION)
 
 
+def without_outdated(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Leave out rows whose grain the table holds in a later state, as when files come out of order."""
+    order = [name for name in FACT_SURVIVOR_ORDER if name in rows.columns and name in table.columns]
+    held = table.join(rows, null_safe_condition(table, rows, FACT_GRAIN), "left_semi")
+    held = held.select(*[F.col(name).alias(f"_{name}") for name in FACT_GRAIN], F.struct(*order).alias("_held"))
+    same = reduce(Column.__and__, [rows[name].eqNullSafe(held[f"_{name}"]) for name in FACT_GRAIN])
+    joined = rows.join(held, same, "left")
+    return joined.filter(F.col("_held").isNull() | (F.struct(*order) >= F.col("_held"))).select(*rows.columns)
+
+
 def load_fact(
     spark: SparkSession,
     wh: Warehouse,
@@ -311,7 +323,10 @@ def load_fact(
     products: DataFrame,
 ) -> DataFrame:
     """Create ``gold.factorders`` on first load; afterwards upsert.  Returns the whole fact."""
-    upsert_fact(spark, wh, fact_rows(orders, dim_customers, products))
+    rows, table = fact_rows(orders, dim_customers, products), fact_table(spark, wh)
+    if table is not None:
+        rows = without_outdated(stored(rows, "new-orders"), table)
+    upsert_fact(spark, wh, rows)
     return fact_table(spark, wh)
 
 

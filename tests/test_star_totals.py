@@ -42,3 +42,13 @@ def test_only_what_changed_is_corrected(spark, monkeypatch):
     assert totals == {(2021, "Ohio", "toys"): (2, pytest.approx(0.3)), (2022, None, "art"): (1, None)}
     assert [len(folders) for folders in read] == [2, 0, 0]
     assert run([], [("C1", "Ohio"), ("C2", "Ohio")], [("P1", "toys"), ("P9", "art")]) == totals
+
+
+def test_an_older_record_that_comes_later_replaces_nothing(spark):
+    wh = Warehouse(new_run_root(spark, "fact"))
+    customers = spark.createDataFrame([("C1", 1)], "customer_id string, DimCustomerKey long")
+    products = spark.createDataFrame([("P1",)], "product_id string")
+    batches = [[order(1, "C1", "P1", 2021, 5.0, 3), order(2, None, "P1", 2021, 1.0, 3)], [order(1, "C1", "P1", 2022, 4.0, 2), order(2, None, "P1", 2021, 2.0, 4)]]
+    for batch in batches:
+        fact = load_fact(spark, wh, spark.createDataFrame(batch, ORDER), customers, products)
+    assert {r.order_id: (r.total_amount, r.year) for r in fact.collect()} == {"O1": (5.0, 2021), "O2": (2.0, 2021)}
