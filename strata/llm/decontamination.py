@@ -6,8 +6,9 @@ score is divided by the score its item reaches against itself, so 1 means that t
 holds all terms of the item, and one threshold suits items of any length.
 
 The items are indexed in blocks of similar length.  Each block knows the highest score every
-term can add for any of its items.  A passage skips a block if those maxima cannot reach the
-threshold; otherwise all items of the block are scored from their postings.  Items above the
+term can add for any of its items.  A text skips a block if those maxima cannot reach the threshold
+in any passage.  Otherwise the postings tell what each item can reach in every passage, and only
+passages where one can reach the threshold are scored exactly.  Items above the
 threshold count as found only if the passage repeats their question and their answer.
 
 Case and punctuation do not count: an item is the same in capitals, in quotation marks or at
@@ -17,6 +18,7 @@ the end of a sentence.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
 K1, B = 1.2, 0.75
 ITEMS_PER_BLOCK = 64
+#: Bounds the memory that a long text takes.
+STRETCHES_AT_ONCE = 1_000
 #: Items held in one index, a few dozen MB; more items are searched index by index.
 ITEMS_PER_INDEX = 5_000
 
@@ -126,14 +130,24 @@ def search(text: bytes, index: ItemIndex) -> list[tuple[int, float, float, float
     if not words:
         return []
     other = len(index.terms)
-    codes = np.fromiter((index.terms.get(word, other) for word in words), np.int64, len(words))
+    codes = np.fromiter(map(index.terms.get, words, repeat(other)), np.int64, len(words))
+    places = np.flatnonzero(codes != other)
     found: dict[int, tuple] = {}
     for block in index.blocks:
         # Passages are twice as long as the longest item and start at every such length.
         step = block.longest
         reach = np.add.reduceat(block.highest[codes], np.arange(0, len(words), step))
         reach[:-1] += reach[1:]
-        for start in (np.flatnonzero(reach >= MIN_SCORE) * step).tolist():
+        if reach.max() < MIN_SCORE:
+            continue
+        # What each item can reach: a term counts once in a stretch, however often it is repeated.
+        stretch, term = np.divmod(np.unique(places // step * other + codes[places]), other)
+        first, possible = np.flatnonzero(np.diff(stretch, prepend=-1)), np.zeros((len(reach), len(block.items)))
+        for part in np.split(first, range(STRETCHES_AT_ONCE, len(first), STRETCHES_AT_ONCE)):
+            last = np.searchsorted(stretch, stretch[part[-1]], "right")
+            possible[stretch[part]] = np.add.reduceat(block.scores[block.rows[term[part[0] : last]]], part - part[0], axis=0)
+        possible[:-1] += possible[1:]
+        for start in (np.flatnonzero(possible.max(axis=1) >= MIN_SCORE - 1e-9) * step).tolist():
             present = np.unique(codes[start : start + 2 * step])
             if block.highest[present].sum() < MIN_SCORE:
                 continue
