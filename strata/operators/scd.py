@@ -55,6 +55,23 @@ def _all_equal_null_safe(cols: Sequence[str], prefix: str) -> Column:
     return cond
 
 
+def scd2_changes(
+    changes: DataFrame,
+    keys: Sequence[str],
+    sequence: str,
+    tracked: Sequence[str],
+    tiebreak: Sequence[str],
+) -> DataFrame:
+    """The one change that counts for each key and sequence value: the greatest by ``tiebreak``.
+
+    Changes with a NULL key or sequence are rejected.  Columns without a part in the history
+    are left out.
+    """
+    valid = changes.dropna(subset=[*keys, sequence])
+    valid = valid.select(*keys, sequence, *tracked, *[c for c in tiebreak if c not in tracked])
+    return latest_per_key(valid, [*keys, sequence], list(tiebreak))
+
+
 def scd2_history(
     changes: DataFrame,
     keys: Sequence[str],
@@ -71,11 +88,7 @@ def scd2_history(
     """
     keys = list(keys)
     tracked = list(tracked)
-    valid = changes
-    for k in [*keys, sequence]:
-        valid = valid.filter(F.col(k).isNotNull())
-    valid = valid.select(*keys, sequence, *tracked, *[c for c in tiebreak if c not in tracked])
-    one = latest_per_key(valid, [*keys, sequence], list(tiebreak)).select(*keys, sequence, *tracked)
+    one = scd2_changes(changes, keys, sequence, tracked, tiebreak).select(*keys, sequence, *tracked)
     seq_order = [F.col(sequence).asc()]
     with_prev = with_neighbour(one, keys, seq_order, tracked, -1, "_prev_")
     starts = with_prev.filter(

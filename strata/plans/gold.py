@@ -18,9 +18,9 @@ from strata.functions.dates import utc_month_text
 from strata.operators.aggregates import dedup_by_key, latest_per_key
 from strata.operators.joins import KeyLookup, join_resolve_keys, null_safe_condition
 from strata.operators.quality import PRODUCT_RULES, expect_or_drop, expectation_report, quarantine
-from strata.operators.scd import scd1_apply, scd2_history
+from strata.operators.scd import scd1_apply
 from strata.operators.upsert import upsert_rows
-from strata.plans.history import declare_history, history_table, rebuild_history
+from strata.plans.history import History, apply_changes, declare_history, history_table
 from strata.session import stored
 from strata.sources.partitions import partitioned_table, replace_partitions, snapshot
 from strata.sources.tables import (
@@ -108,15 +108,17 @@ CUSTOMER_CHANGES = "customer_changes"
 CUSTOMER_CHANGE_ORDER = ["landed_at", "source_file", "email", "city", "state", "full_name"]
 
 
+CUSTOMER_VERSIONS = History(CUSTOMER_HISTORY, CUSTOMER_KEY, "updated_at", CUSTOMER_ATTRIBUTES, CUSTOMER_CHANGE_ORDER)
+
+
 def customer_history(silver_customers: DataFrame) -> DataFrame:
     """Type 2 customer history from silver customer rows sequenced by update time."""
-    return scd2_history(silver_customers, [CUSTOMER_KEY], "updated_at", CUSTOMER_ATTRIBUTES, CUSTOMER_CHANGE_ORDER)
+    return CUSTOMER_VERSIONS.versions(silver_customers)
 
 
 def apply_customer_changes(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> None:
-    """Rebuild the history of the customers in ``batch`` from the silver table."""
-    log = spark.read.parquet(wh.table_dir("silver", "customers_silver"))
-    rebuild_history(spark, wh, CUSTOMER_HISTORY, batch, log, CUSTOMER_KEY, customer_history)
+    """Bring the history of the customers in ``batch`` (silver rows) up to date."""
+    apply_changes(spark, wh, CUSTOMER_VERSIONS, batch)
 
 
 def start_customer_history(spark: SparkSession, wh: Warehouse, **options: object) -> StreamingQuery:
@@ -124,7 +126,7 @@ def start_customer_history(spark: SparkSession, wh: Warehouse, **options: object
     empty = spark.createDataFrame([], spark.read.table(SILVER_CUSTOMERS).schema)
     declare_history(spark, wh, CUSTOMER_HISTORY, customer_history(empty).schema)
     spark.readStream.options(**options).table(SILVER_CUSTOMERS).createOrReplaceTempView(CUSTOMER_CHANGES)
-    writer = spark.table(CUSTOMER_CHANGES).select(CUSTOMER_KEY).writeStream.foreachBatch(
+    writer = spark.table(CUSTOMER_CHANGES).writeStream.foreachBatch(
         lambda df, _batch_id: apply_customer_changes(spark, wh, df)
     )
     return start_available(writer, wh.checkpoint("gold_dimcustomers_history"))
@@ -132,15 +134,16 @@ def start_customer_history(spark: SparkSession, wh: Warehouse, **options: object
 
 # ---------------------------------------------------------------- products (type 2)
 
+PRODUCT_VERSIONS = History(DIM_PRODUCTS, PRODUCT_KEY, PRODUCT_SEQUENCE, PRODUCT_TRACKED, PRODUCT_CHANGE_ORDER)
+
+
 def validated_products(silver_products: DataFrame) -> DataFrame:
     return expect_or_drop(silver_products, PRODUCT_RULES)
 
 
 def product_history(stage_rows: DataFrame) -> DataFrame:
     """Type 2 product history from validated product rows sequenced by update time."""
-    return scd2_history(
-        stage_rows, [PRODUCT_KEY], PRODUCT_SEQUENCE, PRODUCT_TRACKED, PRODUCT_CHANGE_ORDER
-    )
+    return PRODUCT_VERSIONS.versions(stage_rows)
 
 
 def history_schema(stage_schema: StructType) -> StructType:
@@ -195,19 +198,18 @@ def declare_product_dimension(spark: SparkSession, wh: Warehouse, stage_schema:
 
 
 def apply_product_changes(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> None:
-    """Rebuild the history of the products in ``batch`` from the stage, their full change log."""
-    spark.catalog.refreshTable(PRODUCT_STAGE)
-    rebuild_history(spark, wh, DIM_PRODUCTS, batch, spark.read.table(PRODUCT_STAGE), PRODUCT_KEY, product_history)
+    """Bring the history of the products in ``batch`` (validated rows) up to date."""
+    apply_changes(spark, wh, PRODUCT_VERSIONS, batch)
 
 
 def start_product_history(spark: SparkSession, wh: Warehouse, **options: object) -> StreamingQuery:
-    """Keep ``gold.dimproducts`` current from the stage, one rebuild per batch.
+    """Keep ``gold.dimproducts`` current from the stage, batch by batch.
 
     The changes are read through the streaming view ``product_changes``.
     """
     declare_product_dimension(spark, wh, spark.read.table(PRODUCT_STAGE).schema)
     spark.readStream.options(**options).table(PRODUCT_STAGE).createOrReplaceTempView(PRODUCT_CHANGES)
-    writer = spark.table(PRODUCT_CHANGES).select(PRODUCT_KEY).writeStream.foreachBatch(
+    writer = spark.table(PRODUCT_CHANGES).writeStream.foreachBatch(
         lambda df, _batch_id: apply_product_changes(spark, wh, df)
     )
     return start_available(writer, wh.checkpoint("gold_dimproducts"))

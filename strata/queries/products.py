@@ -18,11 +18,11 @@ from strata.plans.gold import (
     PRODUCT_KEY,
     PRODUCT_RECORD_ORDER,
     PRODUCT_TRACKED,
+    apply_product_changes,
     declare_product_dimension,
-    product_history,
     validated_products,
 )
-from strata.plans.history import history_table, rebuild_history
+from strata.plans.history import history_table
 from strata.queries.common import instant, product_dimension, silver_products
 from strata.session import new_run_root
 from strata.sources.tables import Warehouse, publish
@@ -91,7 +91,7 @@ def dim_products_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(new_run_root(spark, "dimproducts"))
     stage = validated_products(silver_products(spark, data_dir))
     declare_product_dimension(spark, wh, stage.schema)
-    rebuild_history(spark, wh, DIM_PRODUCTS, stage, stage, PRODUCT_KEY, product_history)
+    apply_product_changes(spark, wh, stage)
     return history_table(spark, wh, DIM_PRODUCTS)
 
 

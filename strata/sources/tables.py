@@ -95,6 +95,11 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    fs, jpath = file_system(spark, path)
+    return any(s.isFile() for s in fs.listStatus(jpath))
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return bool(spark.catalog.tableExists(name))
 
