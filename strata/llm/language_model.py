@@ -1,9 +1,9 @@
 """Language-model scores from a hidden Markov model.
 
-Latent states emit symbols.  The most frequent words, and the end of a text, are symbols of
-their own; rarer words share symbols by their endings, and within a symbol a word has its
-share of the symbol's training count.  The model is therefore bounded, while every word of the
-corpus counts.
+Latent states emit words.  The most frequent words, and the end of a text, are symbols that
+every task holds.  Rarer words share symbols by their endings while the states are trained.  How
+often each state emits every single one of them is then summed into a table, whose size grows with
+the corpus, and joined to the texts that are scored.
 
 Training repeats Baum-Welch steps over all training texts.  Tasks compute the expected counts
 of their texts, Spark adds them up by symbol, and the driver turns the sums, whose size is
@@ -24,7 +24,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from strata.llm.common import Shared, read_table, small_batches, stored, utf8
 from strata.llm.markov import Model, cut, expected_counts, forward
@@ -39,6 +38,8 @@ SHARED_SYMBOLS = 1 << 12
 ENDING = 3
 #: Expected count that each state's emissions take over from the corpus average.
 PRIOR = 1000.0
+#: Part of a rarer word's count that each state takes from its own texts, not from all.
+OWN_SHARE = 0.5
 #: Ends every text.  No word contains a newline.
 END = b"\n"
 
@@ -113,21 +114,40 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(int(totals.sum()), len(own) + int(shared["types"].sum()), symbols, totals, spread)
 
 
-def encode(text: bytes, symbols: Symbols) -> tuple[list[bytes], np.ndarray]:
+def encode(text: bytes, symbols: Symbols) -> tuple[bytes, bytes, bytes]:
+    """A text's tokens as 32-bit numbers, its rarer words, and the symbols of those.
+
+    A number below zero counts the text's distinct rarer words, in order, as -1, -2 and so on.
+    """
     words = text.lower().split()
     words.append(END)
-    return words, np.fromiter(map(symbols.__getitem__, words), np.int64, len(words))
+    codes = np.fromiter(map(symbols.__getitem__, words), np.int32, len(words))
+    rare: dict[bytes, int] = {}
+    for at in np.flatnonzero(codes < SHARED_SYMBOLS).tolist():
+        codes[at] = rare.setdefault(words[at], -1 - len(rare))
+    return codes.tobytes(), b" ".join(rare), np.fromiter(map(symbols.__getitem__, rare), np.int32, len(rare)).tobytes()
+
 
+def encoded_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Rows of ``docs`` with their texts as ``encode`` gives them, stored for all later steps."""
+    symbols = Shared(docs.sparkSession, vocabulary.symbols)
 
-def encoded_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The symbols of every text as 32-bit numbers, stored for the training steps to read."""
-    symbols = Shared(texts.sparkSession, vocabulary.symbols)
+    def codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in small_batches(batches, "text"):
+            found = [encode(text, symbols.value) for text in batch["text"]]
+            coded = pd.DataFrame(found, columns=["codes", "rare", "kinds"])
+            yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), coded], axis=1)
+
+    rows = docs.select("doc_id", "held_out", "text").mapInPandas(codes, "doc_id long, held_out boolean, codes binary, rare binary, kinds binary")
+    return stored(rows.withColumn("row", F.monotonically_increasing_id()), "text-symbols")
 
-    @F.pandas_udf(BinaryType())
-    def codes(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda text: encode(text, symbols.value)[1].astype(np.int32).tobytes())
 
-    return stored(texts.select(codes("text").alias("codes")), "text-symbols")
+def token_symbols(codes: bytes, kinds: bytes) -> np.ndarray:
+    """The symbol of every token of an encoded text."""
+    symbols = np.frombuffer(codes, np.int32).copy()
+    rare = symbols < 0
+    symbols[rare] = np.frombuffer(kinds, np.int32)[-1 - symbols[rare]]
+    return symbols
 
 
 def first_model(vocabulary: Vocabulary, states: int = STATES, seed: int = 11) -> Model:
@@ -138,79 +158,134 @@ def first_model(vocabulary: Vocabulary, states: int = STATES, seed: int = 11) ->
     return Model(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, states: int = STATES, steps: int = TRAINING_STEPS) -> Model:
-    """Fit the states to all rows of ``texts`` by ``steps`` Baum-Welch steps."""
-    spark, size = texts.sparkSession, len(vocabulary.counts)
-    encoded = encoded_texts(texts, vocabulary)
-    columns = [f"state_{k}" for k in range(states)]
+def _symbol_counts(encoded: DataFrame, model: Model) -> np.ndarray:
+    """Expected counts of one Baum-Welch step over all texts.
+
+    Rows: one for each symbol, then the moves from each state, then the first states.
+    """
+    size, states = model.emit.shape
+    shared, columns = Shared(encoded.sparkSession, model), [f"state_{k}" for k in range(states)]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((size + states + 1, states))
+        for batch in small_batches(batches, "codes"):
+            pieces = cut(list(map(token_symbols, batch["codes"], batch["kinds"])), size)
+            before, moves, emissions, _ = expected_counts(pieces, shared.value)
+            sums += np.vstack([emissions, moves, before])
+        filled = np.flatnonzero(sums.any(axis=1))
+        yield pd.DataFrame(sums[filled], columns=columns).assign(place=filled)
+
+    rows = encoded.select("codes", "kinds").mapInPandas(count, ", ".join(f"{c} double" for c in columns) + ", place long")
+    found = rows.groupBy("place").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
+    shared.unpersist()
+    sums = np.zeros((size + states + 1, states))
+    sums[found["place"]] = found[columns]
+    return sums
+
+
+def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, steps: int = TRAINING_STEPS) -> Model:
+    """Fit the states to all rows of ``encoded`` by ``steps`` Baum-Welch steps."""
+    size = len(vocabulary.counts)
     average = (vocabulary.counts + 1) / (vocabulary.counts + 1).sum()
     model = first_model(vocabulary, states)
     for _ in range(steps):
-        shared = Shared(spark, model)
-
-        def count(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            # Rows: one for each symbol, then the moves from each state, then the first states.
-            sums = np.zeros((size + states + 1, states))
-            for batch in small_batches(batches, "codes"):
-                pieces = cut([np.frombuffer(codes, np.int32) for codes in batch["codes"]], size)
-                before, moves, emissions, _ = expected_counts(pieces, shared.value)
-                sums += np.vstack([emissions, moves, before])
-            filled = np.flatnonzero(sums.any(axis=1))
-            yield pd.DataFrame(sums[filled], columns=columns).assign(place=filled)
-
-        rows = encoded.mapInPandas(count, ", ".join(f"{c} double" for c in columns) + ", place long")
-        found = rows.groupBy("place").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
-        sums = np.zeros((size + states + 1, states))
-        sums[found["place"]] = found[columns]
+        sums = _symbol_counts(encoded, model)
         emit, move, before = sums[:size] + PRIOR * average[:, None], sums[size:-1] + 1, sums[-1] + 1
         model = Model(before / before.sum(), move / move.sum(axis=1)[:, None], emit / emit.sum(axis=0))
-        shared.unpersist()
     return model
 
 
-SCORED = "doc_id long, held_out boolean, n_tokens long, known long, base double, model double, rare string"
+def with_words(texts: list[tuple[bytes, bytes]], model: Model, factors: np.ndarray) -> tuple[list[np.ndarray], Model]:
+    """Give the rarer words of some texts symbols of their own.
+
+    ``texts`` has the codes and kinds of each.  ``factors`` has a row for every rarer word of
+    every text, in order: by what each state's emission differs from that of the word's symbol.
+    """
+    kinds = np.concatenate([np.frombuffer(kinds, np.int32) for _, kinds in texts])
+    own, at = [], len(model.emit)
+    for codes, known in texts:
+        codes = np.frombuffer(codes, np.int32)
+        own.append(np.where(codes < 0, at - 1 - codes, codes))
+        at += len(known) // 4
+    return own, model._replace(emit=np.vstack([model.emit, model.emit[kinds] * factors]))
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Model) -> DataFrame:
-    """Scores of all rows of ``docs`` (doc_id, held_out, text as bytes).
+def word_factors(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Model) -> DataFrame:
+    """How much more or less each state emits every rarer word than its symbol's average word.
 
-    Frequent words are scored where the text is.  Only the rarer words of each text are sent
-    to their training counts.
+    One more pass over the training texts sums the expected count of every word in every state.
+    Within a symbol, a state's share of a word follows from that count, mixed with the word's
+    count in all states.  The shares of all known words and one unknown one add up to one.
     """
-    spark = docs.sparkSession
+    states = model.emit.shape[1]
+    shared, columns = Shared(encoded.sparkSession, model), [f"state_{k}" for k in range(states)]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in small_batches(batches, "codes"):
+            words = b" ".join(filter(None, batch["rare"])).split()
+            if not words:
+                continue
+            codes, own = with_words(list(zip(batch["codes"], batch["kinds"])), shared.value, np.ones((len(words), states)))
+            emissions = expected_counts(cut(codes, len(own.emit)), own)[2][len(shared.value.emit) :]
+            sums = pd.DataFrame(emissions.astype(np.float32), columns=columns).groupby(np.array(words, object), sort=False).sum()
+            yield sums.rename_axis("word").reset_index()
+
+    found = encoded.select("codes", "rare", "kinds").mapInPandas(count, "word binary, " + ", ".join(f"{c} float" for c in columns))
+    sums = found.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns])
+
+    @F.pandas_udf("int")
+    def symbol(words: pd.Series) -> pd.Series:
+        return words.map(shared_symbol).astype("int32")
+
+    words = stored(sums.join(counts, "word").withColumn("symbol", symbol("word")), "rare-words")
+    totals = words.groupBy("symbol").agg(F.sum("count").alias("_all"), *[F.sum(c).alias(f"_{c}") for c in columns])
+    by_state = [F.col(c) * F.col("_all") / F.greatest(f"_{c}", F.lit(1e-9)) for c in columns]
+    mixed = [1 + OWN_SHARE * (part - F.col("count")) / (F.col("count") + 1) for part in by_state]
+    # A symbol that a state never emits tells nothing about its words there.
+    kept = [F.when(F.col(f"_{c}") > 1e-6, factor).otherwise(1.0).cast("float").alias(c) for c, factor in zip(columns, mixed)]
+    return words.join(F.broadcast(totals), "symbol").select("word", "count", *kept)  # at most SHARED_SYMBOLS rows
+
+
+SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+
+
+def score_texts(encoded: DataFrame, words: DataFrame, vocabulary: Vocabulary, model: Model) -> DataFrame:
+    """Scores of all encoded texts; ``words`` has the count and factors of every rarer word."""
     total = np.log10(vocabulary.tokens + vocabulary.types + 1)
-    shared = Shared(spark, (vocabulary, model))
+    shared, columns = Shared(encoded.sparkSession, (vocabulary, model)), [c for c in words.columns if c.startswith("state_")]
+    split = F.split(F.col("rare").cast("string"), " ")
+    asked = encoded.filter(F.length("rare") > 0).select("row", F.posexplode(split).alias("place", "word"))
+    answers = asked.withColumn("word", F.col("word").cast("binary")).join(words, "word")
+    lists = answers.groupBy("row").agg(F.collect_list(F.struct("place", "count", *columns)).alias("found"))
+    parts = [F.col(f"found.{name}").alias(name) for name in ("place", "count", *columns)]
+    joined = encoded.join(lists, "row", "left").select("doc_id", "held_out", "codes", "kinds", *parts)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, model = shared.value
-        own_score = np.where(np.arange(len(vocabulary.counts)) < SHARED_SYMBOLS, 0.0, np.log10(vocabulary.counts + 1))
-        for batch in small_batches(batches, "text"):
-            texts = [encode(text, vocabulary.symbols) for text in batch["text"]]
-            likelihood, _, _ = forward(cut([codes for _, codes in texts], len(vocabulary.counts)), model)
-            rows = []
-            for (words, codes), log_probability in zip(texts, likelihood / np.log(10)):
-                rare = codes < SHARED_SYMBOLS
-                rare_words = b" ".join([words[i] for i in np.flatnonzero(rare).tolist()]).decode("utf-8", "replace")
-                known = int((vocabulary.counts[codes[~rare]] > 0).sum())
-                base = own_score[codes].sum() - len(words) * total
-                rows.append((len(words), known, base, log_probability - vocabulary.spread[codes].sum(), rare_words))
-            found = pd.DataFrame(rows, columns=["n_tokens", "known", "base", "model", "rare"])
+        for batch in small_batches(batches, "codes"):
+            texts = list(zip(batch["codes"], batch["kinds"]))
+            ends = np.cumsum([0] + [len(kinds) // 4 for _, kinds in texts])
+            counts, factors = np.zeros(ends[-1]), np.ones((ends[-1], len(columns)))
+            for start, row in zip(ends.tolist(), batch[["place", "count", *columns]].itertuples(index=False)):
+                if row[0] is not None:
+                    counts[start + row[0]] = row[1]
+                    factors[start + row[0]] = np.column_stack(row[2:])
+            codes, own = with_words(texts, model, factors)
+            kinds = np.concatenate([np.frombuffer(kinds, np.int32) for _, kinds in texts])
+            known = np.concatenate([vocabulary.counts, counts])
+            word_score = np.log10(known + 1)
+            # A rarer word has its part of what its symbol emits.
+            part = np.concatenate([np.zeros(len(vocabulary.counts)), np.log10(counts + 1) - vocabulary.spread[kinds]])
+            likelihood = forward(cut(codes, len(own.emit)), own)[0] / np.log(10)
+            rows = [
+                (len(c), int((known[c] > 0).sum()), word_score[c].sum() - len(c) * total, log_probability + part[c].sum())
+                for c, log_probability in zip(codes, likelihood)
+            ]
+            found = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
             yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), found], axis=1)
 
-    found = docs.select("doc_id", "held_out", "text").mapInPandas(score, SCORED)
-    scored = stored(found.withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    words = scored.filter("rare <> ''").select("row", F.explode(F.split("rare", " ").cast("array<binary>")).alias("word"))
-    sums = words.join(counts, "word").groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
-    joined, none = scored.drop("rare").join(sums, "row", "left"), F.lit(0.0)
-    return joined.select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("known") + F.coalesce("n", F.lit(0))).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("log_counts", none)).alias("base_score"),
-        (F.col("model") + F.coalesce("log_counts", none)).alias("score"),
-    )
+    tokens = F.lit(vocabulary.tokens).cast("long").alias("train_tokens")
+    return joined.mapInPandas(score, SCORED).select("doc_id", "held_out", "n_tokens", "n_known", tokens, "base_score", "score")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -224,7 +299,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     training = texts.filter(~held_out)
     counts = stored(word_counts(training), "word-counts")
     vocabulary = build_vocabulary(counts)
-    return score_texts(texts, counts, vocabulary, train(training, vocabulary))
+    encoded = encoded_texts(texts, vocabulary)
+    seen = encoded.filter(~F.col("held_out"))
+    model = train(seen, vocabulary)
+    return score_texts(encoded, word_factors(seen, counts, vocabulary, model), vocabulary, model)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

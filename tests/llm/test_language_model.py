@@ -3,10 +3,13 @@ from math import log10
 from zlib import crc32
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from strata.llm import language_model as lm
 
 
-def test_scores(spark, monkeypatch):
+@pytest.mark.parametrize("frequent", [20, 1000])
+def test_scores(spark, monkeypatch, frequent):
     # Made-up texts of two vocabularies that never mix, so that a state per vocabulary pays.
     rng = np.random.default_rng(4)
     words = [[f"{n:03d}{side}" for n in range(300)] for side in ("le", "ri")]
@@ -14,7 +17,7 @@ def test_scores(spark, monkeypatch):
     rows = [(i, " ".join(rng.choice(words[i % 2], 60, p=weights / weights.sum()))) for i in range(700)]
     rows += [(5_000, None), (5_001, ""), (5_002, "Unseen words ONLY"), (5_003, "001le\t001LE " * 20_000), (None, "001ri"), (5_004, "x"), (5_004, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    monkeypatch.setattr(lm, "FREQUENT_WORDS", 100)
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", frequent)
     monkeypatch.setattr(lm, "PRIOR", 10.0)  # the texts are few
     got = lm.score_documents(docs).collect()
     assert len(got) == len(rows)
@@ -38,18 +41,22 @@ def test_scores(spark, monkeypatch):
     assert lm.score_documents(docs.limit(0)).count() == 0
 
 
-def test_probabilities_of_all_one_word_texts_add_up(spark):
-    """The model gives every known word and one unknown word per symbol a share of one."""
+def test_probabilities_of_all_one_word_texts_add_up(spark, monkeypatch):
+    """In every state, the shares of a symbol's known words and one unknown word add up to one."""
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 4)
+    monkeypatch.setattr(lm, "SHARED_SYMBOLS", 5)
     docs = spark.createDataFrame([(i, f"w{i % 7} w{i % 5} end{i}") for i in range(50)], "doc_id long, text string")
-    texts = docs.select("doc_id", lm.utf8("text").alias("text"))
+    texts = docs.select("doc_id", F.lit(False).alias("held_out"), lm.utf8("text").alias("text"))
     counts = lm.stored(lm.word_counts(texts), "counts")
     vocabulary = lm.build_vocabulary(counts)
-    model = lm.train(texts, vocabulary)
+    encoded = lm.encoded_texts(texts, vocabulary)
+    model = lm.train(encoded, vocabulary)
     assert np.allclose(model.emit.sum(axis=0), 1) and np.allclose(model.move.sum(axis=1), 1)
-    shares = Counter()
-    for row in counts.collect():
-        symbol = vocabulary.symbols[bytes(row.word)]
-        if symbol < lm.SHARED_SYMBOLS:
-            shares[symbol] += (row["count"] + 1) / 10 ** vocabulary.spread[symbol]
-    for symbol, share in shares.items():
-        assert abs(share + 1 / 10 ** vocabulary.spread[symbol] - 1) < 1e-9
+    words = lm.word_factors(encoded, counts, vocabulary, model).collect()
+    assert len(words) > 50
+    left = {}
+    for word, count, *factors in words:
+        symbol = lm.shared_symbol(bytes(word))
+        share = (count + 1) * np.array(factors) / 10 ** vocabulary.spread[symbol]
+        left[symbol] = left.get(symbol, 1 - 1 / 10 ** vocabulary.spread[symbol]) - share
+    assert np.allclose(list(left.values()), 0, atol=1e-5)
