@@ -39,7 +39,7 @@ ENDING = 3
 #: Expected count that each state's emissions take over from the corpus average.
 PRIOR = 1000.0
 #: Part of a rarer word's count that each state takes from its own texts, not from all.
-OWN_SHARE = 0.5
+OWN_SHARE = 0.8
 #: Ends every text.  No word contains a newline.
 END = b"\n"
 
