@@ -4,19 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.dates import utc_wall_clock
 from strata.session import stored
 
 
-def _month_number(instant: Column) -> Column:
-    """Calendar months since year 0, in UTC."""
-    clock = utc_wall_clock(instant)
-    return F.year(clock) * 12 + F.month(clock)
-
-
 def join_valid_version(
     rows: DataFrame, history: DataFrame, key: str, at: str, attributes: Mapping[str, str]
 ) -> DataFrame:
@@ -26,21 +19,15 @@ def join_valid_version(
     exclusive ``valid_to``, NULL for the current one.  ``attributes`` maps its columns to their
     names in the result.  They are NULL where no version fits; every row is kept once.
 
-    Each version is listed under the months it covers, and the join is on key and month.  So a
-    popular key is spread over its months, and Spark can split those that are still too large.
-    Months after the last change count as the month of that change.
+    The join is on the key alone, so each version is held once, however long it was valid.  Spark
+    broadcasts a small history by its stored size, and splits the rows of a popular key otherwise.
     """
-    history = stored(history.select(key, "valid_from", "valid_to", *attributes), "versions")
-    last = history.agg(F.max(_month_number(F.col("valid_from")))).first()[0] or 0
-    until = F.coalesce(_month_number(F.col("valid_to")), F.lit(last))
-    months = F.sequence(_month_number(F.col("valid_from")), until)
     carried = [F.col(c).alias(f"_{name}") for c, name in attributes.items()]
-    listed = history.select(F.col(key).alias("_key"), "valid_from", "valid_to", *carried, F.explode(months).alias("_month"))
+    versions = stored(history.select(F.col(key).alias("_key"), "valid_from", "valid_to", *carried), "versions")
     fits = (
         (rows[key] == F.col("_key"))
-        & (F.least(_month_number(rows[at]), F.lit(last)) == F.col("_month"))
         & (F.col("valid_from") <= rows[at])
         & (F.col("valid_to").isNull() | (rows[at] < F.col("valid_to")))
     )
-    found = rows.join(listed, fits, "left")
+    found = rows.join(versions, fits, "left")
     return found.select(*[rows[c] for c in rows.columns], *[F.col(f"_{name}").alias(name) for name in attributes.values()])
