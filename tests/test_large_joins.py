@@ -1,4 +1,4 @@
-"""Joins keep one row where a long validity would multiply it.
+"""Joins and subtotals keep one row where a long validity or many levels would multiply it.
 
 All ids and values are made up for the tests.
 """
@@ -6,8 +6,10 @@ All ids and values are made up for the tests.
 from datetime import datetime
 
 from compare import rows_of
+from pyspark.sql import functions as F
 
 from strata.operators.versions import join_valid_version
+from strata.queries.facts import distinct_in_cube
 
 
 def test_long_valid_versions_are_joined_once(spark):
@@ -18,3 +20,14 @@ def test_long_valid_versions_are_joined_once(spark):
     found = join_valid_version(rows, versions, "k", "at", {"v": "value"})
     assert rows_of(found.select("k", "value").collect()) == rows_of([("a", "x"), ("a", "y"), ("a", None), ("b", None), (None, None)])
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_keys_are_counted_once_in_every_subtotal(spark):
+    lines = [("o1", 2024, "s", None), ("o1", 2024, "s", None), ("o1", 2024, "t", None), ("o2", None, "s", "c"), (None, 2024, "s", "c")]
+    rows = spark.createDataFrame(lines, "order_id string, year int, state string, category string")
+    found = distinct_in_cube(rows, "order_id")
+    expected = rows.cube("year", "state", "category").agg(
+        *[(F.grouping(c) == 1).alias(f"all_{c}") for c in ("year", "state", "category")], F.count_distinct("order_id").alias("n")
+    ).filter("n > 0").select("all_year", "all_state", "all_category", "year", "state", "category", "n")
+    assert rows_of(found.collect()) == rows_of(expected.collect())
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
