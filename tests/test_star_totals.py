@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
-from strata.plans import star_totals as st
+from strata.plans import gold, star_totals as st
 from strata.plans.gold import load_fact
 from strata.session import new_run_root
 from strata.sources.tables import Warehouse
@@ -52,3 +52,12 @@ def test_an_older_record_that_comes_later_replaces_nothing(spark):
     for batch in batches:
         fact = load_fact(spark, wh, spark.createDataFrame(batch, ORDER), customers, products)
     assert {r.order_id: (r.total_amount, r.year) for r in fact.collect()} == {"O1": (5.0, 2021), "O2": (2.0, 2021)}
+
+
+def test_first_load_of_the_fact_is_written_once(spark, monkeypatch):
+    monkeypatch.setattr(gold, "stored", lambda rows, name: pytest.fail("the rows were stored before they were written"))
+    wh = Warehouse(new_run_root(spark, "fact"))
+    customers = spark.createDataFrame([("C1", 1)], "customer_id string, DimCustomerKey long")
+    products = spark.createDataFrame([("P1",)], "product_id string")
+    fact = load_fact(spark, wh, spark.createDataFrame([order(1, "C1", "P1", 2021, 5.0), order(2, "C2", None, 2022, 1.0)], ORDER), customers, products)
+    assert {(r.order_id, r.DimCustomerKey, r.DimProductKey) for r in fact.collect()} == {("O1", 1, "P1"), ("O2", None, None)}
