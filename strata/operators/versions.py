@@ -19,11 +19,12 @@ def join_valid_version(
     exclusive ``valid_to``, NULL for the current one.  ``attributes`` maps its columns to their
     names in the result.  They are NULL where no version fits; every row is kept once.
 
-    The join is on the key alone, so each version is held once, however long it was valid.  Spark
-    broadcasts a small history by its stored size, and splits the rows of a popular key otherwise.
+    The join is on the key alone, so each version is held once, however long it was valid.  A
+    history takes several times its stored size in memory, so it is never broadcast: both sides are
+    shuffled, and Spark splits the rows of a popular key.
     """
     carried = [F.col(c).alias(f"_{name}") for c, name in attributes.items()]
-    versions = stored(history.select(F.col(key).alias("_key"), "valid_from", "valid_to", *carried), "versions")
+    versions = stored(history.select(F.col(key).alias("_key"), "valid_from", "valid_to", *carried), "versions").hint("merge")
     fits = (
         (rows[key] == F.col("_key"))
         & (F.col("valid_from") <= rows[at])

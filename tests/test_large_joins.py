@@ -8,10 +8,16 @@ from datetime import datetime
 from compare import rows_of
 from pyspark.sql import functions as F
 
+from strata.operators.ranking import with_neighbour
 from strata.operators.versions import join_valid_version
 from strata.queries.facts import distinct_in_cube
 
 
+def executed_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_valid_versions_are_joined_once(spark):
     history = [("a", datetime(1000, 1, 1), datetime(2020, 1, 1), "x"), ("a", datetime(2020, 1, 1), None, "y")]
     versions = spark.createDataFrame(history, "k string, valid_from timestamp, valid_to timestamp, v string")
@@ -31,3 +37,14 @@ def test_keys_are_counted_once_in_every_subtotal(spark):
     ).filter("n > 0").select("all_year", "all_state", "all_category", "year", "state", "category", "n")
     assert rows_of(found.collect()) == rows_of(expected.collect())
     assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_histories_are_not_broadcast(spark):
+    changes = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")], "k string, n int, v string")
+    before = with_neighbour(changes, ["k"], [F.col("n").asc()], ["v"], -1, "prev_")
+    assert rows_of(before.select("k", "n", "prev_v").collect()) == rows_of([("a", 1, None), ("a", 2, "x"), ("b", 1, None)])
+    versions = changes.select("k", F.timestamp_seconds("n").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), "v").filter("n = 1")
+    placed = join_valid_version(changes.select("k", F.timestamp_seconds("n").alias("at")), versions, "k", "at", {"v": "value"})
+    assert rows_of(placed.select("k", "value").collect()) == rows_of([("a", "x"), ("a", "x"), ("b", "z")])
+    assert "SortMergeJoin" in executed_plan(before) and "SortMergeJoin" in executed_plan(placed)
+    assert "BroadcastHashJoin" not in executed_plan(placed)
