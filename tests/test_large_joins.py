@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.ranking import with_neighbour
 from strata.operators.versions import join_valid_version
+from strata.plans.gold import months_of_grains
 from strata.queries.facts import distinct_in_cube
 
 
@@ -48,3 +49,13 @@ def test_histories_are_not_broadcast(spark):
     assert rows_of(placed.select("k", "value").collect()) == rows_of([("a", "x"), ("a", "x"), ("b", "z")])
     assert "SortMergeJoin" in executed_plan(before) and "SortMergeJoin" in executed_plan(placed)
     assert "BroadcastHashJoin" not in executed_plan(placed)
+
+
+def test_only_other_months_are_searched_for_grains(spark, tmp_path):
+    lines = [("o1", "c", None, "2024-01"), ("o2", "c", "p", "2024-02"), ("o3", None, "p", "2024-03"), ("o4", "c", "p", "2024-04")]
+    columns = "order_id string, customer_id string, product_id string, order_month string"
+    spark.createDataFrame(lines, columns).write.partitionBy("order_month").parquet(str(tmp_path / "fact"))
+    fact = spark.read.schema(columns).parquet(str(tmp_path / "fact"))
+    moved = spark.createDataFrame([("o1", "c", None, "2024-02"), ("o3", None, "p", "2024-02"), ("o5", "c", "p", "2024-05")], columns)
+    assert months_of_grains(fact, moved) == ["2024-01", "2024-02", "2024-03", "2024-05"]
+    assert months_of_grains(fact, moved.limit(0)) == []
