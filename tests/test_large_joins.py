@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.ranking import with_neighbour
 from strata.operators.versions import join_valid_version
-from strata.plans.gold import months_of_grains
+from strata.plans.gold import months_of_grains, resolve_fact_keys
 from strata.queries.facts import distinct_in_cube
 
 
@@ -59,3 +59,28 @@ def test_only_other_months_are_searched_for_grains(spark, tmp_path):
     moved = spark.createDataFrame([("o1", "c", None, "2024-02"), ("o3", None, "p", "2024-02"), ("o5", "c", "p", "2024-05")], columns)
     assert months_of_grains(fact, moved) == ["2024-01", "2024-02", "2024-03", "2024-05"]
     assert months_of_grains(fact, moved.limit(0)) == []
+
+
+def test_orders_of_a_popular_product_are_split(spark):
+    orders = spark.range(40_000).select(
+        F.col("id").cast("string").alias("order_id"), F.lit("c1").alias("customer_id"), F.when(F.col("id") % 10 > 0, "p1").otherwise(F.concat(F.lit("p"), "id")).alias("product_id")
+    )
+    customers = spark.createDataFrame([("c1", 7)], "customer_id string, DimCustomerKey long")
+    products = spark.createDataFrame([("p1", True), ("p1", False), ("p10", True)], "product_id string, is_current boolean")
+    sizes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, value in sizes.items():
+            spark.conf.set(name, value)
+        found = resolve_fact_keys(orders.repartition(8), customers, products)
+        counts = found.groupBy("DimCustomerKey", "DimProductKey").count()
+        assert rows_of(counts.collect()) == rows_of([(7, "p1", 36_000), (7, "p10", 1), (7, None, 3_999)])
+        assert "SortMergeJoin(skew=true) [product_id" in executed_plan(found)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
