@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.ranking import with_neighbour
 from strata.operators.versions import join_valid_version
-from strata.plans.gold import months_of_grains, resolve_fact_keys
+from strata.plans.gold import fact_rows, months_of_grains, resolve_fact_keys
 from strata.queries.facts import distinct_in_cube
 
 
@@ -84,3 +84,21 @@ def test_orders_of_a_popular_product_are_split(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_orders_are_shuffled_once_for_their_customer_and_their_copies(spark):
+    lines = [("o1", "c1", "p1", 1.0), ("o1", "c1", "p1", 2.0), ("o1", "c1", None, 3.0), ("o2", None, "p1", 4.0), ("o2", None, "p1", 4.0), ("o3", "c2", "p2", None)]
+    orders = spark.createDataFrame(lines, "order_id string, customer_id string, product_id string, total_amount double")
+    customers = spark.createDataFrame([("c1", 7), ("c3", 8)], "customer_id string, DimCustomerKey long")
+    products = spark.createDataFrame([("p1", True)], "product_id string, is_current boolean")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = fact_rows(orders, customers, products)
+        expected = [("o1", "c1", "p1", 2.0, 7, "p1"), ("o1", "c1", None, 3.0, 7, None), ("o2", None, "p1", 4.0, None, "p1"), ("o3", "c2", "p2", None, None, None)]
+        assert rows_of(found.collect()) == rows_of(expected)
+        # Orders and customers by customer, then orders and products by product.
+        plan = executed_plan(found).split("Initial Plan")[-1]
+        assert plan.count("Exchange hashpartitioning") == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
