@@ -3,7 +3,7 @@
 Latent states emit words.  The most frequent words, and the end of a text, are symbols that
 every task holds.  Rarer words share symbols by their endings while the states are trained.  How
 often each state emits every single one of them is then summed into a table, whose size grows with
-the corpus, and joined to the texts that are scored.
+the corpus, and joined to blocks of the texts that are scored.
 
 Training repeats Baum-Welch steps over all training texts.  Tasks compute the expected counts
 of their texts, Spark adds them up by symbol, and the driver turns the sums, whose size is
@@ -16,12 +16,14 @@ A smoothed single-word model over the same training texts serves as a baseline.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,38 +42,29 @@ ENDING = 3
 PRIOR = 1000.0
 #: Part of a rarer word's count that each state takes from its own texts, not from all.
 OWN_SHARE = 0.8
+#: Bytes of text that are worked on together.
+BLOCK_BYTES = 6_000_000
+#: Words that blocks of texts look up in one bucket, on average.
+BUCKET_WORDS = 500_000
 #: Ends every text.  No word contains a newline.
 END = b"\n"
 
 
-class Symbols(dict):
-    """Symbol of each word: frequent ones are listed, others follow from their ending.
-
-    Symbols once found are remembered while the memory stays small.
-    """
-
-    def __missing__(self, word: bytes) -> int:
-        symbol = shared_symbol(word)
-        if len(self) < 200_000:
-            self[word] = symbol
-        return symbol
-
-
 def shared_symbol(word: bytes) -> int:
     return crc32(word[-ENDING:]) % SHARED_SYMBOLS
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = Counter({END: len(batch)})
-        for text in batch["text"]:
+        for text in batch["text"].to_pylist():
             counts.update(text.lower().split())
-        yield pd.DataFrame({"word": list(counts.keys()), "count": list(counts.values())})
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "count"])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """Count of every word, and of ``END``, in the ``text`` bytes of all rows."""
-    return texts.select("text").mapInPandas(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    return texts.select("text").mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 @dataclass
@@ -80,7 +73,7 @@ class Vocabulary:
 
     tokens: int
     types: int
-    symbols: Symbols
+    symbols: dict[bytes, int]  # of the frequent words
     counts: np.ndarray  # training count of each symbol
     spread: np.ndarray  # log10 of what a word's count + 1 is divided by within its symbol
 
@@ -104,7 +97,7 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
     by_symbol = marked.filter("not frequent").groupBy(symbol("word").alias("symbol"))
     shared = by_symbol.agg(F.sum("count").alias("tokens"), F.count("*").alias("types")).toPandas()
-    symbols = Symbols(zip(own["word"], range(SHARED_SYMBOLS, SHARED_SYMBOLS + len(own))))
+    symbols = dict(zip(own["word"], range(SHARED_SYMBOLS, SHARED_SYMBOLS + len(own))))
     symbols.setdefault(END, SHARED_SYMBOLS + len(own))
     size = SHARED_SYMBOLS + len(symbols)
     totals, spread = np.zeros(size), np.zeros(size)
@@ -114,40 +107,65 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(int(totals.sum()), len(own) + int(shared["types"].sum()), symbols, totals, spread)
 
 
-def encode(text: bytes, symbols: Symbols) -> tuple[bytes, bytes, bytes]:
-    """A text's tokens as 32-bit numbers, its rarer words, and the symbols of those.
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, the lowest byte of all numbers first, which compresses well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type = np.int32) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def encode(texts: Iterable[bytes], symbols: dict[bytes, int]) -> tuple[list[np.ndarray], list[bytes]]:
+    """The tokens of each text as numbers, and the distinct rarer words of all texts.
 
-    A number below zero counts the text's distinct rarer words, in order, as -1, -2 and so on.
+    Rarer words are numbered in order, from the number of symbols on.
     """
-    words = text.lower().split()
-    words.append(END)
-    codes = np.fromiter(map(symbols.__getitem__, words), np.int32, len(words))
-    rare: dict[bytes, int] = {}
-    for at in np.flatnonzero(codes < SHARED_SYMBOLS).tolist():
-        codes[at] = rare.setdefault(words[at], -1 - len(rare))
-    return codes.tobytes(), b" ".join(rare), np.fromiter(map(symbols.__getitem__, rare), np.int32, len(rare)).tobytes()
+    size, rare, codes = SHARED_SYMBOLS + len(symbols), {}, []
+    for text in texts:
+        words = text.lower().split()
+        words.append(END)
+        found = np.fromiter(map(symbols.get, words, repeat(-1)), np.int32, len(words))
+        places = np.flatnonzero(found < 0)
+        found[places] = [rare.setdefault(words[at], size + len(rare)) for at in places.tolist()]
+        codes.append(found)
+    return codes, list(rare)
+
+
+BLOCK = "held_out boolean, ids binary, named binary, lengths binary, codes binary, rare binary, kinds binary"
 
 
 def encoded_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Rows of ``docs`` with their texts as ``encode`` gives them, stored for all later steps."""
+    """Blocks of texts as ``encode`` gives them, stored for all later steps.
+
+    A block has about ``BLOCK_BYTES`` of text, or one longer text, and is either held out or not.
+    ``kinds`` has the symbol that each of its rarer words shares.
+    """
     symbols = Shared(docs.sparkSession, vocabulary.symbols)
 
-    def codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in small_batches(batches, "text"):
-            found = [encode(text, symbols.value) for text in batch["text"]]
-            coded = pd.DataFrame(found, columns=["codes", "rare", "kinds"])
-            yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), coded], axis=1)
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in small_batches(batches, "text", BLOCK_BYTES):
+            for held_out, part in batch.groupby("held_out"):
+                codes, rare = encode(part["text"], symbols.value)
+                yield pd.DataFrame({
+                    "held_out": [held_out],
+                    "ids": [packed(part["id"].to_numpy(np.int64))],
+                    "named": [packed(part["named"].to_numpy(np.int8))],
+                    "lengths": [packed(np.fromiter(map(len, codes), np.int32))],
+                    "codes": [packed(np.concatenate(codes))],
+                    "rare": [b" ".join(rare)],
+                    "kinds": [packed(np.fromiter(map(shared_symbol, rare), np.int32, len(rare)))],
+                })
 
-    rows = docs.select("doc_id", "held_out", "text").mapInPandas(codes, "doc_id long, held_out boolean, codes binary, rare binary, kinds binary")
-    return stored(rows.withColumn("row", F.monotonically_increasing_id()), "text-symbols")
+    # Numbers with NULLs among them would lose digits in pandas.
+    ids = F.coalesce(F.col("doc_id"), F.lit(0)).cast("long").alias("id"), F.col("doc_id").isNotNull().alias("named")
+    rows = docs.select(*ids, "held_out", "text").mapInPandas(blocks, BLOCK)
+    return stored(rows.withColumn("block", F.monotonically_increasing_id()), "text-symbols")
 
 
-def token_symbols(codes: bytes, kinds: bytes) -> np.ndarray:
-    """The symbol of every token of an encoded text."""
-    symbols = np.frombuffer(codes, np.int32).copy()
-    rare = symbols < 0
-    symbols[rare] = np.frombuffer(kinds, np.int32)[-1 - symbols[rare]]
-    return symbols
+def texts_of(codes: np.ndarray, lengths: bytes) -> list[np.ndarray]:
+    """The tokens of each text of a block."""
+    return np.split(codes, unpacked(lengths).cumsum()[:-1])
 
 
 def first_model(vocabulary: Vocabulary, states: int = STATES, seed: int = 11) -> Model:
@@ -168,14 +186,15 @@ def _symbol_counts(encoded: DataFrame, model: Model) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((size + states + 1, states))
-        for batch in small_batches(batches, "codes"):
-            pieces = cut(list(map(token_symbols, batch["codes"], batch["kinds"])), size)
-            before, moves, emissions, _ = expected_counts(pieces, shared.value)
-            sums += np.vstack([emissions, moves, before])
+        for batch in batches:
+            for codes, lengths, kinds in batch.itertuples(index=False):
+                symbols = np.concatenate([np.arange(size, dtype=np.int32), unpacked(kinds)])[unpacked(codes)]
+                before, moves, emissions, _ = expected_counts(cut(texts_of(symbols, lengths), size), shared.value)
+                sums += np.vstack([emissions, moves, before])
         filled = np.flatnonzero(sums.any(axis=1))
         yield pd.DataFrame(sums[filled], columns=columns).assign(place=filled)
 
-    rows = encoded.select("codes", "kinds").mapInPandas(count, ", ".join(f"{c} double" for c in columns) + ", place long")
+    rows = encoded.select("codes", "lengths", "kinds").mapInPandas(count, ", ".join(f"{c} double" for c in columns) + ", place long")
     found = rows.groupBy("place").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
     shared.unpersist()
     sums = np.zeros((size + states + 1, states))
@@ -195,19 +214,12 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, step
     return model
 
 
-def with_words(texts: list[tuple[bytes, bytes]], model: Model, factors: np.ndarray) -> tuple[list[np.ndarray], Model]:
-    """Give the rarer words of some texts symbols of their own.
+def with_words(model: Model, kinds: np.ndarray, factors: np.ndarray | float = 1.0) -> Model:
+    """Give the rarer words of a block symbols of their own, after those of the model.
 
-    ``texts`` has the codes and kinds of each.  ``factors`` has a row for every rarer word of
-    every text, in order: by what each state's emission differs from that of the word's symbol.
+    ``factors`` tells by what each state's emission of a word differs from that of its symbol.
     """
-    kinds = np.concatenate([np.frombuffer(kinds, np.int32) for _, kinds in texts])
-    own, at = [], len(model.emit)
-    for codes, known in texts:
-        codes = np.frombuffer(codes, np.int32)
-        own.append(np.where(codes < 0, at - 1 - codes, codes))
-        at += len(known) // 4
-    return own, model._replace(emit=np.vstack([model.emit, model.emit[kinds] * factors]))
+    return model._replace(emit=np.vstack([model.emit, model.emit[kinds] * factors]))
 
 
 def word_factors(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Model) -> DataFrame:
@@ -221,16 +233,13 @@ def word_factors(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
     shared, columns = Shared(encoded.sparkSession, model), [f"state_{k}" for k in range(states)]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in small_batches(batches, "codes"):
-            words = b" ".join(filter(None, batch["rare"])).split()
-            if not words:
-                continue
-            codes, own = with_words(list(zip(batch["codes"], batch["kinds"])), shared.value, np.ones((len(words), states)))
-            emissions = expected_counts(cut(codes, len(own.emit)), own)[2][len(shared.value.emit) :]
-            sums = pd.DataFrame(emissions.astype(np.float32), columns=columns).groupby(np.array(words, object), sort=False).sum()
-            yield sums.rename_axis("word").reset_index()
-
-    found = encoded.select("codes", "rare", "kinds").mapInPandas(count, "word binary, " + ", ".join(f"{c} float" for c in columns))
+        for batch in batches:
+            for codes, lengths, rare, kinds in batch.itertuples(index=False):
+                own = with_words(shared.value, unpacked(kinds))
+                emissions = expected_counts(cut(texts_of(unpacked(codes), lengths), len(own.emit)), own)[2][len(shared.value.emit) :]
+                yield pd.DataFrame(emissions.astype(np.float32), columns=columns).assign(word=rare.split())
+
+    found = encoded.select("codes", "lengths", "rare", "kinds").mapInPandas(count, ", ".join(f"{c} float" for c in columns) + ", word binary")
     sums = found.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns])
 
     @F.pandas_udf("int")
@@ -246,46 +255,82 @@ def word_factors(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
     return words.join(F.broadcast(totals), "symbol").select("word", "count", *kept)  # at most SHARED_SYMBOLS rows
 
 
-SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+def factors_by_block(encoded: DataFrame, words: DataFrame) -> DataFrame:
+    """Count and factors of the rarer words of every block, in several rows for each block.
+
+    Blocks and ``words`` meet in buckets of words.  The number of buckets follows the number of words
+    that blocks ask for, and each word is asked for once by a block, so buckets stay small.
+    """
+    asked_words = encoded.agg(F.sum(F.length("kinds") / 4)).first()[0] or 0
+    buckets, columns = 1 + int(asked_words) // BUCKET_WORDS, [c for c in words.columns if c.startswith("state_")]
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, rare in batch.itertuples(index=False):
+                listed = np.array(rare.split(), object)
+                bucket = np.fromiter(map(crc32, listed), np.int64, len(listed)) % buckets
+                order = np.argsort(bucket, kind="stable")
+                found, starts = np.unique(bucket[order], return_index=True)
+                places = np.split(order.astype(np.int32), starts[1:])
+                yield pd.DataFrame({"bucket": found, "block": block, "places": map(packed, places), "words": [b" ".join(listed[at]) for at in places]})
+
+    def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        lists = [words.split() for words in asked["words"]]
+        at = pd.Index(known["word"], dtype=object).get_indexer(list(chain.from_iterable(lists)))
+        # Words that no training text has stand last.
+        counts = np.append(known["count"].to_numpy(np.int64), 0)[at]
+        factors = np.vstack([known[columns].to_numpy(np.float32), np.ones(len(columns), np.float32)])[at]
+        ends = np.cumsum(list(map(len, lists)))[:-1]
+        return pd.DataFrame({
+            "block": asked["block"],
+            "places": asked["places"],
+            "counts": list(map(packed, np.split(counts, ends))),
+            "factors": [packed(part.ravel()) for part in np.split(factors, ends)],
+        })
+
+    asked = encoded.filter(F.length("rare") > 0).select("block", "rare").mapInPandas(ask, "bucket long, block long, places binary, words binary")
+    known = words.withColumn("bucket", F.crc32("word") % buckets)
+    pairs = asked.groupBy("bucket").cogroup(known.groupBy("bucket"))
+    return pairs.applyInPandas(answer, "block long, places binary, counts binary, factors binary")
+
+
+SCORED = "id long, named boolean, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def score_texts(encoded: DataFrame, words: DataFrame, vocabulary: Vocabulary, model: Model) -> DataFrame:
     """Scores of all encoded texts; ``words`` has the count and factors of every rarer word."""
     total = np.log10(vocabulary.tokens + vocabulary.types + 1)
-    shared, columns = Shared(encoded.sparkSession, (vocabulary, model)), [c for c in words.columns if c.startswith("state_")]
-    split = F.split(F.col("rare").cast("string"), " ")
-    asked = encoded.filter(F.length("rare") > 0).select("row", F.posexplode(split).alias("place", "word"))
-    answers = asked.withColumn("word", F.col("word").cast("binary")).join(words, "word")
-    lists = answers.groupBy("row").agg(F.collect_list(F.struct("place", "count", *columns)).alias("found"))
-    parts = [F.col(f"found.{name}").alias(name) for name in ("place", "count", *columns)]
-    joined = encoded.join(lists, "row", "left").select("doc_id", "held_out", "codes", "kinds", *parts)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, model = shared.value
-        for batch in small_batches(batches, "codes"):
-            texts = list(zip(batch["codes"], batch["kinds"]))
-            ends = np.cumsum([0] + [len(kinds) // 4 for _, kinds in texts])
-            counts, factors = np.zeros(ends[-1]), np.ones((ends[-1], len(columns)))
-            for start, row in zip(ends.tolist(), batch[["place", "count", *columns]].itertuples(index=False)):
-                if row[0] is not None:
-                    counts[start + row[0]] = row[1]
-                    factors[start + row[0]] = np.column_stack(row[2:])
-            codes, own = with_words(texts, model, factors)
-            kinds = np.concatenate([np.frombuffer(kinds, np.int32) for _, kinds in texts])
-            known = np.concatenate([vocabulary.counts, counts])
-            word_score = np.log10(known + 1)
-            # A rarer word has its part of what its symbol emits.
-            part = np.concatenate([np.zeros(len(vocabulary.counts)), np.log10(counts + 1) - vocabulary.spread[kinds]])
-            likelihood = forward(cut(codes, len(own.emit)), own)[0] / np.log(10)
-            rows = [
-                (len(c), int((known[c] > 0).sum()), word_score[c].sum() - len(c) * total, log_probability + part[c].sum())
-                for c, log_probability in zip(codes, likelihood)
-            ]
-            found = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
-            yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), found], axis=1)
+    shared = Shared(encoded.sparkSession, (vocabulary, model))
 
+    def score(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        vocabulary, model = shared.value
+        block = blocks.iloc[0]
+        kinds, codes, lengths = unpacked(block["kinds"]), unpacked(block["codes"]), unpacked(block["lengths"])
+        counts, factors = np.zeros(len(kinds)), np.ones((len(kinds), model.emit.shape[1]))
+        for _, places, count, factor in answers.itertuples(index=False):
+            places = unpacked(places)
+            counts[places] = unpacked(count, np.int64)
+            factors[places] = unpacked(factor, np.float32).reshape(len(places), -1)
+        known = np.concatenate([vocabulary.counts, counts])
+        # A rarer word has its part of what its symbol emits.
+        part = np.concatenate([np.zeros(len(vocabulary.counts)), np.log10(counts + 1) - vocabulary.spread[kinds]])
+        own = with_words(model, kinds, factors)
+        likelihood = forward(cut(texts_of(codes, block["lengths"]), len(own.emit)), own)[0] / np.log(10)
+        by_text = [np.add.reduceat(values[codes], lengths.cumsum() - lengths) for values in ((known > 0).astype(np.int64), np.log10(known + 1), part)]
+        return pd.DataFrame({
+            "id": unpacked(block["ids"], np.int64),
+            "named": unpacked(block["named"], np.int8).astype(bool),
+            "held_out": block["held_out"],
+            "n_tokens": lengths,
+            "n_known": by_text[0],
+            "base_score": by_text[1] - lengths * total,
+            "score": likelihood + by_text[2],
+        })
+
+    scored = encoded.groupBy("block").cogroup(factors_by_block(encoded, words).groupBy("block")).applyInPandas(score, SCORED)
     tokens = F.lit(vocabulary.tokens).cast("long").alias("train_tokens")
-    return joined.mapInPandas(score, SCORED).select("doc_id", "held_out", "n_tokens", "n_known", tokens, "base_score", "score")
+    doc_id = F.when(F.col("named"), F.col("id")).alias("doc_id")
+    return scored.select(doc_id, "held_out", "n_tokens", "n_known", tokens, "base_score", "score")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:

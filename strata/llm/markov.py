@@ -51,11 +51,13 @@ def _transfers(symbols: np.ndarray, move: np.ndarray, emit: np.ndarray) -> np.nd
     states = len(move)
     out = np.empty((len(symbols), states, states))
     for at in range(0, len(symbols), BLOCK):
-        part = symbols[at : at + BLOCK]
-        carried = move[None] * emit[part[:, 0]][:, None]
+        emitted = emit.take(symbols[at : at + BLOCK].T, axis=0)
+        carried = move[:, None] * emitted[0]
+        moved = np.empty_like(carried)
         for step in range(1, PIECE):
-            carried = (carried.reshape(-1, states) @ move).reshape(carried.shape) * emit[part[:, step]][:, None]
-        out[at : at + BLOCK] = carried
+            np.matmul(carried.reshape(-1, states), move, out=moved.reshape(-1, states))
+            np.multiply(moved, emitted[step], out=carried)
+        out[at : at + BLOCK] = carried.transpose(1, 0, 2)
     return out
 
 
@@ -63,7 +65,7 @@ def forward(pieces: Pieces, model: Model) -> tuple[np.ndarray, np.ndarray, np.nd
     """Natural log likelihood of each text, state distributions before each piece, and transfers."""
     emit, log_peak = _scaled(model)
     transfers = _transfers(pieces.symbols, model.move, emit)
-    result = np.add.reduceat(log_peak[pieces.symbols].sum(axis=1), pieces.first)
+    result = np.add.reduceat(log_peak.take(pieces.symbols).sum(axis=1), pieces.first)
     inward = np.empty((len(transfers), len(model.move)))
     state = np.tile(model.before, (len(pieces.first), 1))
     order = np.argsort(-pieces.count, kind="stable")
@@ -94,21 +96,26 @@ def expected_counts(pieces: Pieces, model: Model) -> tuple[np.ndarray, np.ndarra
     before = model.before * state
     before = (before / before.sum(axis=1)[:, None]).sum(axis=0)
     moves, emissions = np.zeros((states, states)), np.zeros((filler + 1, states))
-    for at in range(0, len(inward), BLOCK):
-        symbols = pieces.symbols[at : at + BLOCK]
-        reached = np.empty((PIECE + 1, len(symbols), states))
-        reached[0] = inward[at : at + BLOCK]
-        for step in range(PIECE):
-            reached[step + 1] = (reached[step] @ model.move) * emit[symbols[:, step]]
-        later = outward[at : at + BLOCK]
-        later = later / (reached[PIECE] * later).sum(axis=1)[:, None]
-        shares = np.empty((PIECE, len(symbols), states))
-        for step in range(PIECE - 1, -1, -1):
-            shares[step] = reached[step + 1] * later
-            arriving = later * emit[symbols[:, step]]
-            moves += reached[step].T @ (arriving * (symbols[:, step] != filler)[:, None])
-            later = arriving @ model.move.T
-        flat = symbols.T.ravel()
+    # Shares are added up for many blocks at once, as that takes a pass over all symbols.
+    together = 16 * BLOCK
+    shares = np.empty((states, PIECE, min(together, len(inward))))
+    reached = np.empty((PIECE + 1, BLOCK, states))
+    for start in range(0, len(inward), together):
+        numbers = np.ascontiguousarray(pieces.symbols[start : start + together].T)
+        for at in range(0, numbers.shape[1], BLOCK):
+            symbols = numbers[:, at : at + BLOCK]
+            width, emitted = symbols.shape[1], emit.take(symbols, axis=0)
+            reached[0, :width] = inward[start + at : start + at + width]
+            for step in range(PIECE):
+                np.multiply(reached[step, :width] @ model.move, emitted[step], out=reached[step + 1, :width])
+            later = outward[start + at : start + at + width]
+            later = later / (reached[PIECE, :width] * later).sum(axis=1)[:, None]
+            for step in range(PIECE - 1, -1, -1):
+                shares[:, step, at : at + width] = (reached[step + 1, :width] * later).T
+                emitted[step] *= later
+                later = emitted[step] @ model.move.T
+            emitted[symbols == filler] = 0
+            moves += reached[:PIECE, :width].reshape(-1, states).T @ emitted.reshape(-1, states)
         for k in range(states):
-            emissions[:, k] += np.bincount(flat, shares[:, :, k].ravel(), filler + 1)
+            emissions[:, k] += np.bincount(numbers.ravel(), shares[k, :, : numbers.shape[1]].ravel(), filler + 1)
     return before, moves * model.move, emissions[:filler], float(likelihood.sum())

@@ -60,3 +60,22 @@ def test_probabilities_of_all_one_word_texts_add_up(spark, monkeypatch):
         share = (count + 1) * np.array(factors) / 10 ** vocabulary.spread[symbol]
         left[symbol] = left.get(symbol, 1 - 1 / 10 ** vocabulary.spread[symbol]) - share
     assert np.allclose(list(left.values()), 0, atol=1e-5)
+
+
+def test_scores_do_not_depend_on_blocks_and_buckets(spark, monkeypatch):
+    """Texts are kept and looked up in blocks, not one by one, and any division gives the same scores."""
+    rows = [(i, f"w{i % 7} w{i % 5} end{i} " * (1 + i % 3)) for i in range(200)] + [(2**60 + 1, "w1 end3"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 4)
+    few = {r.doc_id: r for r in lm.score_documents(docs).collect()}
+    texts = docs.select("doc_id", (F.col("doc_id") % 7 == 2).alias("held_out"), lm.utf8("text").alias("text")).fillna(False)
+    vocabulary = lm.build_vocabulary(lm.stored(lm.word_counts(texts), "counts"))
+    assert lm.encoded_texts(texts, vocabulary).count() == 2
+    monkeypatch.setattr(lm, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(lm, "BUCKET_WORDS", 20)
+    assert lm.encoded_texts(texts, vocabulary).count() > 10
+    many = {r.doc_id: r for r in lm.score_documents(docs).collect()}
+    assert few.keys() == many.keys() == {i for i, _ in rows}
+    for i, r in few.items():
+        assert r[:5] == many[i][:5]
+        assert np.allclose(r[5:], many[i][5:], rtol=1e-5)
